@@ -125,11 +125,12 @@ def _exact_quartiles(long: DataFrame, stats: DataFrame) -> DataFrame:
         (F.col("at") - F.floor("at")).alias("frac"),
     )
     # wanted has (columns x quartiles) rows: a fixed, tiny table.
+    want = wanted.withColumnRenamed("column_name", "_want_col")
     hits = numbered.join(
-        F.broadcast(wanted),
-        (numbered["column_name"] == wanted["column_name"])
-        & ((numbered["pos"] == wanted["lo_pos"]) | (numbered["pos"] == wanted["hi_pos"])),
-    ).select(wanted["column_name"], "q", "pos", "lo_pos", "hi_pos", "frac", "value")
+        F.broadcast(want),
+        (F.col("column_name") == F.col("_want_col"))
+        & ((F.col("pos") == F.col("lo_pos")) | (F.col("pos") == F.col("hi_pos"))),
+    ).select("column_name", "q", "pos", "lo_pos", "hi_pos", "frac", "value")
     picked = hits.groupBy("column_name", "q", "frac").agg(
         F.first(F.when(F.col("pos") == F.col("lo_pos"), F.col("value")), ignorenulls=True).alias("v_lo"),
         F.first(F.when(F.col("pos") == F.col("hi_pos"), F.col("value")), ignorenulls=True).alias("v_hi"),
