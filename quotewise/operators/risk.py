@@ -9,8 +9,11 @@ without a partition.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotewise.functions.columns import safe_div, series_window
 from quotewise.functions.ranking import positions, rank_desc
@@ -19,9 +22,10 @@ from quotewise.operators import features
 P = F.col("adj_close")
 R = F.col("daily_return")
 
-# Universes up to this many tickers compute pair statistics in one pass over
-# a date-by-ticker matrix; larger ones join returns on date.
-MATRIX_PAIR_LIMIT = 24
+# Universes up to this many tickers compute pair statistics from per-partition
+# k x k co-moment matrices (k^2 doubles per partition); larger ones join
+# returns on date.
+MATRIX_PAIR_LIMIT = 2000
 
 
 def cumulative_return_pct(panel: DataFrame) -> DataFrame:
@@ -140,34 +144,64 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
 
 
 def _pairs_by_matrix(rets: DataFrame, tickers: list[str]) -> DataFrame:
-    """Pair statistics from a date-by-ticker matrix in a single aggregate."""
-    wide = rets.groupBy("date").agg(
-        *[F.first(F.when(F.col("ticker") == F.lit(t), F.col("x")), ignorenulls=True).alias(f"c{i}") for i, t in enumerate(tickers)]
+    """Pair statistics from per-partition co-moment matrices.
+
+    Returns are hashed by date; each partition becomes a masked date-by-ticker
+    matrix and one matrix product gives its partial pair sums (count, sums,
+    squares, cross products), centred by each ticker's overall mean so the
+    sums do not cancel. A partition emits one row of k x k partials, and the
+    partials are summed by matrix cell. Pair rows are never materialised
+    per date.
+    """
+    spark = rets.sparkSession
+    k = len(tickers)
+    if k < 2:
+        return spark.createDataFrame([], "ticker_a string, ticker_b string, n_dates bigint, correlation double")
+    means = {r["ticker"]: r["m"] for r in rets.groupBy("ticker").agg(F.avg("x").alias("m")).collect()}
+    index = {t: i for i, t in enumerate(tickers)}
+    centre = np.array([means.get(t) or 0.0 for t in tickers])
+    names = ("n", "sa", "sb", "saa", "sbb", "sab")
+    schema = T.StructType([T.StructField(nm, T.ArrayType(T.DoubleType())) for nm in names])
+
+    def partials(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        cols = pdf["ticker"].map(index).to_numpy()
+        rows, dates = pd.factorize(pdf["date"])
+        X = np.full((len(dates), k), np.nan)
+        X[rows, cols] = pdf["x"].to_numpy(dtype="float64")
+        M = (~np.isnan(X)).astype("float64")
+        Z = np.where(M > 0, X - centre[None, :], 0.0)
+        Z2 = Z * Z
+        out = {
+            "n": M.T @ M,
+            "sa": Z.T @ M,
+            "sb": M.T @ Z,
+            "saa": Z2.T @ M,
+            "sbb": M.T @ Z2,
+            "sab": Z.T @ Z,
+        }
+        yield pd.DataFrame({nm: [out[nm].ravel()] for nm in names})
+
+    spread = rets.select("date", "ticker", "x").repartition("date")
+    parts = spread.mapInPandas(partials, schema)
+    cells = parts.select(F.posexplode(F.arrays_zip(*[F.col(nm) for nm in names])).alias("cell", "v"))
+    sums = cells.groupBy("cell").agg(*[F.sum(F.col(f"v.{nm}")).alias(nm) for nm in names])
+    i, j = (F.col("cell") / k).cast("int"), (F.col("cell") % k).cast("int")
+    names_arr = F.array(*[F.lit(t) for t in tickers])
+    off = sums.filter(i != j)
+    n = F.col("n")
+    sxx = F.col("saa") - safe_div(F.col("sa") * F.col("sa"), n)
+    syy = F.col("sbb") - safe_div(F.col("sb") * F.col("sb"), n)
+    sxy = F.col("sab") - safe_div(F.col("sa") * F.col("sb"), n)
+    return off.select(
+        F.element_at(names_arr, i + 1).alias("ticker_a"),
+        F.element_at(names_arr, j + 1).alias("ticker_b"),
+        n.cast("long").alias("n_dates"),
+        _corr(n, sxy, F.greatest(sxx, F.lit(0.0)), F.greatest(syy, F.lit(0.0))).alias("correlation"),
     )
-    aggs, rows = [], []
-    for i in range(len(tickers)):
-        for j in range(i + 1, len(tickers)):
-            a, b = f"c{i}", f"c{j}"
-            aggs += [
-                F.regr_count(b, a).alias(f"n_{i}_{j}"),
-                F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
-            ]
-            rows.append((i, j))
-    if not rows:
-        return rets.sparkSession.createDataFrame([], "ticker_a string, ticker_b string, n_dates bigint, correlation double")
-    stats = wide.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(tickers[i]).alias("ticker_a"),
-            F.lit(tickers[j]).alias("ticker_b"),
-            F.coalesce(F.col(f"n_{i}_{j}"), F.lit(0)).cast("long").alias("n_dates"),
-            _corr(F.col(f"n_{i}_{j}"), F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")).alias("correlation"),
-        )
-        for i, j in rows
-    ]
-    return stats.select(F.inline(F.array(*structs)))
 
 
 def _pairs_by_join(rets: DataFrame) -> DataFrame:
@@ -207,8 +241,8 @@ def return_correlation(panel: DataFrame, universe: DataFrame) -> DataFrame:
     if n <= MATRIX_PAIR_LIMIT:
         tickers = sorted(r["ticker"] for r in present.collect())
         upper = _pairs_by_matrix(rets.filter(F.col("x").isNotNull()), tickers)
-    else:
-        upper = _pairs_by_join(rets.filter(F.col("x").isNotNull()))
+        return upper
+    upper = _pairs_by_join(rets.filter(F.col("x").isNotNull()))
     mirrored = upper.select(
         F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"), "n_dates", "correlation"
     )
