@@ -31,8 +31,14 @@ from quotewise.models import recursions
 
 models.ship(recursions)
 
-P = F.col("adj_close")
-R = F.col("daily_return")
+
+def _price():
+    return F.col("adj_close")
+
+
+def _ret():
+    return F.col("daily_return")
+
 
 FEATURE_COLUMNS = (
     "return_lag_1",
@@ -56,29 +62,29 @@ FEATURE_COLUMNS = (
 
 def return_lag_columns(lags=(1, 5, 10)) -> list[Column]:
     w = series_window()
-    return [F.lag(R, k).over(w).alias(f"return_lag_{k}") for k in lags]
+    return [F.lag(_ret(), k).over(w).alias(f"return_lag_{k}") for k in lags]
 
 
 def moving_average_columns() -> list[Column]:
-    """Complete 10- and 30-row means of P and the distance from the 30-row mean."""
+    """Complete 10- and 30-row means of the adjusted close and its distance from the 30-row mean."""
     w = series_window()
-    ma_10 = full_window(F.avg, P, w, 10)
-    ma_30 = full_window(F.avg, P, w, 30)
+    ma_10 = full_window(F.avg, _price(), w, 10)
+    ma_30 = full_window(F.avg, _price(), w, 30)
     return [
         ma_10.alias("ma_10"),
         ma_30.alias("ma_30"),
-        (safe_div(P, ma_30) - 1).alias("dist_ma30_pct"),
+        (safe_div(_price(), ma_30) - 1).alias("dist_ma30_pct"),
     ]
 
 
 def annualized_volatility_column(n: int = 30) -> Column:
     """Sample deviation of exactly n returns, times sqrt(252)."""
     w = series_window()
-    return (full_window(F.stddev_samp, R, w, n) * sqrt_trading_year()).alias(f"vol_{n}")
+    return (full_window(F.stddev_samp, _ret(), w, n) * sqrt_trading_year()).alias(f"vol_{n}")
 
 
 def price_delta_column() -> Column:
-    return (P - F.lag(P).over(series_window())).alias("_delta")
+    return (_price() - F.lag(_price()).over(series_window())).alias("_delta")
 
 
 def rsi_column(n: int = 14) -> Column:
@@ -100,35 +106,29 @@ def rsi_column(n: int = 14) -> Column:
 
 
 def bollinger_position_column(n: int = 20, width: float = 2.0) -> Column:
-    """(P - (m - 2s)) / 4s over n rows; NULL before row n and when s = 0."""
+    """(P - (m - 2s)) / 4s over n rows of P = adj_close; NULL before row n and when s = 0."""
     w = series_window()
-    m = full_window(F.avg, P, w, n)
-    s = full_window(F.stddev_samp, P, w, n)
-    return safe_div(P - (m - width * s), 2 * width * s).alias("boll_pos")
+    m = full_window(F.avg, _price(), w, n)
+    s = full_window(F.stddev_samp, _price(), w, n)
+    return safe_div(_price() - (m - width * s), 2 * width * s).alias("boll_pos")
 
 
 def drawdown_columns() -> list[Column]:
-    peak = F.max(P).over(to_date_so_far(series_window()))
-    return [peak.alias("running_peak"), (safe_div(P, peak) - 1).alias("drawdown")]
+    peak = F.max(_price()).over(to_date_so_far(series_window()))
+    return [peak.alias("running_peak"), (safe_div(_price(), peak) - 1).alias("drawdown")]
 
 
 def calendar_label_columns() -> list[Column]:
     return [
         F.month("date").alias("month"),
         weekday_mon0("date").alias("day_of_week"),
-        F.lead(R).over(series_window()).alias("target_next_return"),
+        F.lead(_ret()).over(series_window()).alias("target_next_return"),
     ]
 
 
 def rebased_column() -> Column:
-    first = F.first(P).over(to_date_so_far(series_window()))
-    return (safe_div(P, first) * 100).alias("rebased")
-
-
-def _windowed(panel: DataFrame, columns: list[Column], needs_delta: bool = False) -> DataFrame:
-    base = panel.select("*", price_delta_column()) if needs_delta else panel
-    out = base.select(*panel.columns, *columns)
-    return out
+    first = F.first(_price()).over(to_date_so_far(series_window()))
+    return (safe_div(_price(), first) * 100).alias("rebased")
 
 
 def return_lags(panel: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def annualized_volatility(panel: DataFrame) -> DataFrame:
 
 
 def rsi(panel: DataFrame) -> DataFrame:
-    return panel.select("ticker", "date", P, price_delta_column()).select(
+    return panel.select("ticker", "date", _price(), price_delta_column()).select(
         "ticker", "date", rsi_column()
     )
 

@@ -19,8 +19,14 @@ from quotewise.functions.columns import safe_div, series_window
 from quotewise.functions.ranking import positions, rank_desc
 from quotewise.operators import features
 
-P = F.col("adj_close")
-R = F.col("daily_return")
+
+def _price():
+    return F.col("adj_close")
+
+
+def _ret():
+    return F.col("daily_return")
+
 
 # Universes up to this many tickers compute pair statistics from per-partition
 # k x k co-moment matrices (k^2 doubles per partition); larger ones join
@@ -29,9 +35,9 @@ MATRIX_PAIR_LIMIT = 2000
 
 
 def cumulative_return_pct(panel: DataFrame) -> DataFrame:
-    """Final rebased index minus 100: last P / first P x 100 - 100 per ticker."""
+    """Final rebased index minus 100: last P / first P x 100 - 100 per ticker (P = adj_close)."""
     per = panel.groupBy("ticker").agg(
-        F.min_by(P, "date").alias("_first"), F.max_by(P, "date").alias("_last")
+        F.min_by(_price(), "date").alias("_first"), F.max_by(_price(), "date").alias("_last")
     )
     return per.select("ticker", (safe_div(F.col("_last"), F.col("_first")) * 100 - 100).alias("cumulative_return_pct"))
 
@@ -69,7 +75,7 @@ def excess_kurtosis_column(x: Column) -> Column:
 
 def excess_kurtosis(panel: DataFrame) -> DataFrame:
     return panel.groupBy("ticker").agg(
-        F.count(R).alias("n"), excess_kurtosis_column(R).alias("excess_kurtosis")
+        F.count(_ret()).alias("n"), excess_kurtosis_column(_ret()).alias("excess_kurtosis")
     )
 
 
@@ -80,7 +86,7 @@ def return_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
     with the maximum in the last bin. One aggregate per ticker holds all bin
     counts, so empty bins need no join.
     """
-    rets = panel.select("ticker", R.alias("x")).filter(F.col("x").isNotNull())
+    rets = panel.select("ticker", _ret().alias("x")).filter(F.col("x").isNotNull())
     whole = Window.partitionBy("ticker")
     lo0, hi0 = F.min("x").over(whole), F.max("x").over(whole)
     edges = rets.select(
@@ -124,7 +130,7 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
     The benchmark has at most one row per date, a size bound by the
     calendar, so it is broadcast and the panel is never shuffled for the join.
     """
-    rets = panel.select("ticker", "date", R.alias("x")).filter(F.col("x").isNotNull())
+    rets = panel.select("ticker", "date", _ret().alias("x")).filter(F.col("x").isNotNull())
     bench = rets.filter(F.col("ticker") == F.lit(benchmark)).select("date", F.col("x").alias("y"))
     others = rets.filter(F.col("ticker") != F.lit(benchmark))
     pairs = others.join(F.broadcast(bench), "date")
@@ -235,7 +241,7 @@ def return_correlation(panel: DataFrame, universe: DataFrame) -> DataFrame:
     NULL with fewer than two such dates or a constant side.
     """
     members = universe.select("ticker").distinct()
-    rets = panel.join(members, "ticker", "left_semi").select("ticker", "date", R.alias("x"))
+    rets = panel.join(members, "ticker", "left_semi").select("ticker", "date", _ret().alias("x"))
     present = panel.join(members, "ticker", "left_semi").select("ticker").distinct()
     n = present.count()
     if n <= MATRIX_PAIR_LIMIT:
@@ -302,20 +308,20 @@ def risk_profile(panel: DataFrame) -> DataFrame:
     rows = panel.select(
         "ticker",
         "date",
-        P,
-        R,
+        _price(),
+        _ret(),
         features.annualized_volatility_column(),
-        (safe_div(P, F.max(P).over(w.rowsBetween(Window.unboundedPreceding, 0))) - 1).alias("dd"),
+        (safe_div(_price(), F.max(_price()).over(w.rowsBetween(Window.unboundedPreceding, 0))) - 1).alias("dd"),
     )
     per = rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        (safe_div(F.max_by(P, "date"), F.min_by(P, "date")) * 100 - 100).alias("cumulative_return_pct"),
+        (safe_div(F.max_by(_price(), "date"), F.min_by(_price(), "date")) * 100 - 100).alias("cumulative_return_pct"),
         F.bround(F.min("dd") * 100, 1).alias("max_drawdown_pct"),
         F.max_by("vol_30", "date").alias("latest_vol"),
-        excess_kurtosis_column(R).alias("excess_kurtosis"),
-        F.max(F.abs(R)).alias("max_abs_return"),
+        excess_kurtosis_column(_ret()).alias("excess_kurtosis"),
+        F.max(F.abs(_ret())).alias("max_abs_return"),
     )
     return per
 
@@ -361,7 +367,7 @@ def seasonal_decomposition(panel: DataFrame, period: int = 252) -> DataFrame:
     half = period // 2
     w = series_window()
     whole = Window.partitionBy("ticker")
-    base = panel.select("ticker", "date", P.alias("observed")).withColumn("t", F.row_number().over(w) - 1)
+    base = panel.select("ticker", "date", _price().alias("observed")).withColumn("t", F.row_number().over(w) - 1)
     base = base.withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn(
         "_bad", F.sum(F.when(F.col("observed") <= 0, 1).otherwise(0)).over(whole)
     )
