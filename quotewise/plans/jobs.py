@@ -424,6 +424,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
@@ -449,6 +451,8 @@ def read_prices_csv(spark: SparkSession, folder: str, schema=tables.PANEL) -> Da
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(folder)
     )
 

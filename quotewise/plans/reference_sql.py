@@ -419,6 +419,143 @@ SELECT ticker, fold::INT AS fold, cutoff_date,
 FROM pairs GROUP BY ALL
 """
 
+NAIVE_FORECAST_SQL = CLEAN_PANEL + _WEEKDAY_GRID + """,
+cuts AS (
+  SELECT ticker, ((n - 30 - rn) // 100) AS fold, rn AS cut, p AS forecast
+  FROM num
+  WHERE n - 30 - rn >= 0 AND (n - 30 - rn) % 100 = 0 AND (n - 30 - rn) // 100 < 5 AND rn >= 100
+)
+SELECT c.ticker, c.fold::INT AS fold, (t.rn - c.cut)::INT AS step, t.date, t.p AS actual, c.forecast
+FROM cuts c JOIN num t ON t.ticker = c.ticker AND t.rn > c.cut AND t.rn <= c.cut + 30
+"""
+
+CONCENTRATION_PAIRS_SQL = WATCHLIST_PANEL + """,
+r AS (SELECT ticker, date, daily_return AS x FROM panel WHERE daily_return IS NOT NULL),
+s AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n,
+    regr_sxy(b.x, a.x) AS sxy, regr_sxx(b.x, a.x) AS sxx, regr_syy(b.x, a.x) AS syy
+  FROM r a JOIN r b ON a.date = b.date AND a.ticker < b.ticker GROUP BY ALL
+),
+pairs AS (
+  SELECT s.ticker_a, s.ticker_b, wa.sector AS sector_a, wb.sector AS sector_b,
+    CASE WHEN s.n >= 2 AND s.sxx * s.syy > 0 THEN s.sxy / sqrt(s.sxx * s.syy) END AS correlation,
+    CASE WHEN wa.sector = wb.sector THEN 'within' ELSE 'across' END AS scope
+  FROM s JOIN watchlist wa ON wa.ticker = s.ticker_a JOIN watchlist wb ON wb.ticker = s.ticker_b
+)
+SELECT scope, rank::INT AS rank, ticker_a, ticker_b, sector_a, sector_b, correlation FROM (
+  SELECT *, row_number() OVER (PARTITION BY scope ORDER BY correlation DESC, ticker_a, ticker_b) AS rank
+  FROM pairs WHERE correlation IS NOT NULL
+) WHERE rank <= 3
+"""
+
+SEASONAL_DECOMPOSITION_SQL = CLEAN_PANEL + """,
+base AS (
+  SELECT ticker, date, adj_close AS x,
+    row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS t,
+    count(*) OVER (PARTITION BY ticker) AS n,
+    min(adj_close) OVER (PARTITION BY ticker) AS lowest
+  FROM panel
+),
+ok AS (SELECT * FROM base WHERE n >= 504 AND lowest > 0),
+tr AS (
+  SELECT *, (t % 252) AS phase,
+    CASE WHEN t >= 126 AND t <= n - 1 - 126 THEN
+      (avg(x) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 126 PRECEDING AND 125 FOLLOWING)
+       + avg(x) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 125 PRECEDING AND 126 FOLLOWING)) / 2
+    END AS trend
+  FROM ok
+),
+ph AS (SELECT ticker, phase, avg(x / trend) AS pm FROM tr GROUP BY ticker, phase),
+nm AS (SELECT ticker, avg(pm) AS norm FROM ph GROUP BY ticker)
+SELECT tr.ticker, tr.date, tr.x AS observed, tr.trend, ph.pm / nm.norm AS seasonal,
+  tr.x / (tr.trend * (ph.pm / nm.norm)) AS resid
+FROM tr JOIN ph USING (ticker, phase) JOIN nm USING (ticker)
+"""
+
+_STAR = WATCHLIST_PANEL + """,
+fact AS (
+  SELECT CAST(strftime(p.date, '%Y%m%d') AS INTEGER) AS date_key, w.list_position::INT AS ticker_key,
+    p.open::DECIMAL(12,4) AS open, p.high::DECIMAL(12,4) AS high, p.low::DECIMAL(12,4) AS low,
+    p.close::DECIMAL(12,4) AS close, p.adj_close::DECIMAL(12,4) AS adj_close, p.volume,
+    p.daily_return::DECIMAL(10,6) AS daily_return
+  FROM panel p JOIN watchlist w ON p.ticker = w.ticker
+),
+dim_date AS (
+  SELECT CAST(strftime(CAST(g AS DATE), '%Y%m%d') AS INTEGER) AS date_key, CAST(g AS DATE) AS full_date
+  FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2027-12-31', INTERVAL 1 DAY) AS t(g)
+)"""
+
+LOAD_STAR_SCHEMA_SQL = _STAR + "\nSELECT * FROM fact"
+
+VW_PRICES_SQL = _STAR + """
+SELECT d.full_date, year(d.full_date)::INT AS year, strftime(d.full_date, '%B') AS month_name,
+  quarter(d.full_date)::INT AS quarter, w.ticker, w.company_name, w.sector,
+  f.open, f.high, f.low, f.close, f.adj_close, f.volume, f.daily_return
+FROM fact f JOIN dim_date d USING (date_key) JOIN watchlist w ON w.list_position = f.ticker_key
+"""
+
+VW_PRICE_ANALYTICS_SQL = _STAR + """
+SELECT d.full_date, w.ticker, w.sector, f.adj_close, f.daily_return,
+  lag(f.adj_close) OVER s AS prev_close,
+  avg(f.adj_close) OVER s30 ::DOUBLE AS ma_30,
+  stddev_samp(f.daily_return) OVER s30 ::DOUBLE AS vol_30,
+  max(f.adj_close) OVER sall AS running_peak
+FROM fact f JOIN dim_date d USING (date_key) JOIN watchlist w ON w.list_position = f.ticker_key
+WINDOW s AS (PARTITION BY w.ticker ORDER BY d.full_date),
+       s30 AS (PARTITION BY w.ticker ORDER BY d.full_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+       sall AS (PARTITION BY w.ticker ORDER BY d.full_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+FLAG_TRADING_DAYS_SQL = _STAR + """
+SELECT d.date_key, d.full_date, year(d.full_date)::INT AS year, quarter(d.full_date)::INT AS quarter,
+  month(d.full_date)::INT AS month, strftime(d.full_date, '%B') AS month_name, strftime(d.full_date, '%A') AS day_of_week,
+  d.date_key IN (SELECT date_key FROM fact) AS is_trading_day,
+  d.full_date = last_day(d.full_date) AS is_month_end
+FROM dim_date d
+"""
+
+CLEAN_LATEST_SNAPSHOT_SQL = WATCHLIST_PANEL + "\nSELECT * FROM panel"
+
+SEED_DIM_TICKER_SQL = """
+SELECT list_position::INT AS ticker_key, ticker, company_name, sector, CAST(NULL AS VARCHAR) AS industry FROM watchlist
+"""
+
+_RAW_NON_EMPTY = """
+WITH r AS (
+  SELECT * FROM raw_quotes
+  WHERE NOT ((open_price IS NULL OR isnan(open_price)) AND (high_price IS NULL OR isnan(high_price))
+         AND (low_price IS NULL OR isnan(low_price)) AND (close_price IS NULL OR isnan(close_price))
+         AND (adj_close IS NULL OR isnan(adj_close)))
+)"""
+
+STREAM_RAW_DEDUPE_SQL = _RAW_NON_EMPTY + """
+SELECT quote_date, ticker, open_price, high_price, low_price, close_price, adj_close, volume, ingest_seq, snapshot_date, batch_id
+FROM r QUALIFY row_number() OVER (PARTITION BY snapshot_date, quote_date, ticker ORDER BY ingest_seq) = 1
+"""
+
+STREAM_LATEST_BAR_SQL = _RAW_NON_EMPTY + """
+SELECT quote_date, ticker, open_price, high_price, low_price, close_price, adj_close, volume, ingest_seq, snapshot_date, batch_id
+FROM r QUALIFY row_number() OVER (PARTITION BY snapshot_date, ticker ORDER BY quote_date DESC, ingest_seq) = 1
+"""
+
+STREAM_TICKER_COVERAGE_SQL = _RAW_NON_EMPTY + """
+SELECT snapshot_date, ticker, count(*) AS rows, min(quote_date) AS first_date, max(quote_date) AS last_date
+FROM r GROUP BY snapshot_date, ticker
+"""
+
+STREAM_QUALITY_COUNTS_SQL = """
+SELECT snapshot_date, count(*) AS rows,
+  count(*) FILTER (WHERE (open_price IS NULL OR isnan(open_price)) AND (high_price IS NULL OR isnan(high_price))
+      AND (low_price IS NULL OR isnan(low_price)) AND (close_price IS NULL OR isnan(close_price))
+      AND (adj_close IS NULL OR isnan(adj_close))) AS empty_bars,
+  count(*) FILTER (WHERE adj_close IS NULL OR isnan(adj_close)) AS missing_adj_close,
+  count(*) FILTER (WHERE volume = 0) AS zero_volume,
+  count(*) FILTER (WHERE isodow(quote_date) >= 6) AS weekend_rows,
+  count(*) - count(DISTINCT (quote_date, ticker)) AS duplicate_rows
+FROM raw_quotes GROUP BY snapshot_date
+"""
+
+
 CHECK_CONSTRAINTS_SQL = """
 WITH s AS (SELECT * FROM securities), f AS (SELECT * FROM stored_forecasts),
 dates AS (
@@ -571,4 +708,19 @@ def reference_sql() -> dict[str, str]:
         "slice_series": SLICE_SERIES_SQL,
         "return_histogram": RETURN_HISTOGRAM_SQL,
         "audit_report": AUDIT_REPORT_SQL,
+        "naive_forecast": NAIVE_FORECAST_SQL,
+        "concentration_pairs": CONCENTRATION_PAIRS_SQL,
+        "seasonal_decomposition": SEASONAL_DECOMPOSITION_SQL,
+        "load_star_schema": LOAD_STAR_SCHEMA_SQL,
+        "vw_prices": VW_PRICES_SQL,
+        "vw_price_analytics": VW_PRICE_ANALYTICS_SQL,
+        "flag_trading_days": FLAG_TRADING_DAYS_SQL,
+        "clean_latest_snapshot": CLEAN_LATEST_SNAPSHOT_SQL,
+        "export_table": CLEAN_PRICES_SQL,
+        "scan_prices_csv": CLEAN_PRICES_SQL,
+        "seed_dim_ticker": SEED_DIM_TICKER_SQL,
+        "stream_raw_dedupe": STREAM_RAW_DEDUPE_SQL,
+        "stream_latest_bar": STREAM_LATEST_BAR_SQL,
+        "stream_ticker_coverage": STREAM_TICKER_COVERAGE_SQL,
+        "stream_quality_counts": STREAM_QUALITY_COUNTS_SQL,
     }

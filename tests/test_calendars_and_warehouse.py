@@ -97,7 +97,7 @@ def test_failed_gate_keeps_the_published_panel(spark, tmp_path):
 
 def test_csv_export_round_trip_and_malformed_rows(spark):
     wh = fresh_dir(spark, "test-export")
-    p = panel(spark, "A", [10.0, 10.1234567891234, 0.0, 9.5])
+    p = panel(spark, "A", [10.0, 10.1234567891234, 0.0, 9.5]).union(panel(spark, "B ", [1.0, 2.0])).union(panel(spark, "C,D", [3.0]))
     folder = jobs.export_csv(spark, p, "clean_prices", wh)
     back = jobs.read_prices_csv(spark, folder)
     assert sorted(back.collect()) == sorted(p.collect())
