@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotewise.functions.columns import is_missing
 from quotewise.functions.ranking import positions
+from quotewise.session import materialize
 from quotewise.sources.tables import PANEL_PRICES, PRICE_FIELDS
 
 DESCRIBED = ("open", "high", "low", "close", "adj_close", "volume", "daily_return")
@@ -84,6 +85,10 @@ def describe_prices(panel: DataFrame, approx_accuracy: int | None = None) -> Dat
     rank error is at most count / accuracy.
     """
     long = _long_values(panel)
+    if approx_accuracy is None:
+        # The values feed the moments, a range-partition sample and the
+        # positions; compute them once.
+        long = materialize(long, "describe")
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),

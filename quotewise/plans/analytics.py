@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotewise.operators import backtest, calendars, cleaning, features, modeling, quality, risk
 from quotewise.plans import inputs
+from quotewise.session import materialize
 from quotewise.sources.tables import read_table
 
 
@@ -194,7 +195,7 @@ def value_and_downside(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns no rows when a gate fails.
     """
-    panel = _panel(spark, base_dir, "watchlist")
+    panel = materialize(_panel(spark, base_dir, "watchlist"))
     gates = quality.validate_prices(panel)
     if gates.filter(~F.col("passed")).limit(1).count() > 0:
         return risk.value_and_downside(panel.limit(0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quotewise.functions.columns import date_key
 from quotewise.operators import backtest, calendars, cleaning, features, modeling, quality, warehouse
 from quotewise.plans import inputs
-from quotewise.session import fresh_dir
+from quotewise.session import fresh_dir, materialize
 from quotewise.sources import tables
 from quotewise.sources.raw_store import RawStore, long_quotes_from_wide
 from quotewise.sources.versioned import VersionedTables
@@ -122,10 +122,12 @@ def clean_latest_snapshot(
     """
     wh = Warehouse.resolve(spark, warehouse_root)
     raw = raw if raw is not None else inputs.raw_quotes(spark, base_dir)
-    snapshot = cleaning.newest_snapshot(raw)
+    newest = cleaning.latest_snapshot_date(raw)
+    snapshot = raw.filter(F.col("snapshot_date") == F.lit(newest))
     watch = cleaning.in_watchlist(snapshot, inputs.watchlist(spark, base_dir))
     panel = cleaning.clean_panel(watch)
-    staged = wh.panel.stage(spark, {"panel": panel, "dedupe_report": cleaning.dedupe_report(watch)})
+    report = cleaning.dedupe_report(watch)
+    staged = wh.panel.stage(spark, {"panel": panel, "dedupe_report": report}, key=newest.isoformat())
     written = spark.read.schema(tables.PANEL).parquet(f"{staged[2]}/panel")
     failed = gate_failures(written, expected_tickers)
     if failed:
@@ -136,11 +138,16 @@ def clean_latest_snapshot(
     return written
 
 
-def published_panel(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    panel = Warehouse(warehouse_root).panel.read(spark, "panel")
-    if panel is None:
-        raise ValueError("no clean panel has been published")
-    return panel
+def published_panel(spark: SparkSession, warehouse_root: str, snapshot: dt.date | None = None) -> DataFrame | None:
+    """The newest published panel, or the one cleaned from ``snapshot``; None if absent."""
+    versions = Warehouse(warehouse_root).panel
+    if snapshot is not None:
+        head = versions.latest(spark, key=snapshot.isoformat())
+        folder = head[1] if head else None
+    else:
+        head = versions.newest(spark)
+        folder = head[2] if head else None
+    return spark.read.schema(tables.PANEL).parquet(f"{folder}/panel") if folder else None
 
 
 # --------------------------------------------------------------- star schema
@@ -196,13 +203,19 @@ def refresh_warehouse(
     """Land the new download, clean and gate the newest snapshot, reload the star schema.
 
     A stage that fails stops the chain; published tables keep their state
-    (the landed snapshot stays). Rerunning lands the same rows again and
-    republishes identical tables.
+    (the landed snapshot stays). A rerun resumes at the first unfinished
+    stage: a snapshot already landed for ``run_date`` and a panel already
+    published from it are reused, and the star schema is reloaded from them,
+    which gives the same tables.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
-    extract_raw_snapshot(spark, base_dir, run_date, warehouse_root=wh.root)
+    if wh.raw.versions.latest(spark, key=run_date.isoformat()) is None:
+        extract_raw_snapshot(spark, base_dir, run_date, warehouse_root=wh.root)
     raw = wh.raw.read(spark, inputs.raw_quotes(spark, base_dir))
-    panel = clean_latest_snapshot(spark, base_dir, wh.root, raw=raw)
+    newest = cleaning.latest_snapshot_date(raw)
+    panel = published_panel(spark, wh.root, newest)
+    if panel is None:
+        panel = clean_latest_snapshot(spark, base_dir, wh.root, raw=raw)
     return load_star_schema(spark, base_dir, wh.root, panel=panel)
 
 
@@ -289,7 +302,7 @@ def replace_naive_forecasts(
 ) -> DataFrame:
     """Last-value forecasts for the watchlist replace the store's NAIVE rows."""
     wh = Warehouse.resolve(spark, warehouse_root)
-    panel = inputs.clean_prices(spark, base_dir, "watchlist")
+    panel = materialize(inputs.clean_prices(spark, base_dir, "watchlist"))
     failed = gate_failures(panel)
     if failed:
         raise GateFailure("forecasts need a gated panel; failed gates: " + ", ".join(failed))
@@ -321,7 +334,7 @@ def forecast_arima_job(
     """
     wh = Warehouse.resolve(spark, warehouse_root)
     run_date = run_date or dt.date.today()
-    panel = inputs.clean_prices(spark, base_dir, "watchlist")
+    panel = materialize(inputs.clean_prices(spark, base_dir, "watchlist"))
     failed = gate_failures(panel)
     if failed:
         raise GateFailure("forecasts need a gated panel; failed gates: " + ", ".join(failed))
@@ -347,7 +360,7 @@ def forecast_arima_job(
 
 def backtest_results(spark: SparkSession, base_dir: str, panel: DataFrame | None = None, horizon: int = 30) -> DataFrame:
     """Per (ticker, fold): the refitted ARIMA and the last-value baseline, scored."""
-    series = _weekday_series(spark, base_dir, panel)
+    series = materialize(_weekday_series(spark, base_dir, panel))
     tests = backtest.test_rows(series, horizon=horizon)
     folds = tests.select("ticker", "fold", "cut").distinct()
     numbered = backtest.numbered_series(series)
@@ -383,7 +396,7 @@ def backtest_arima_job(spark: SparkSession, base_dir: str, warehouse_root: str |
     Series with no usable fold are written beside the results.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
-    panel = inputs.clean_prices(spark, base_dir, "watchlist")
+    panel = materialize(inputs.clean_prices(spark, base_dir, "watchlist"))
     failed = gate_failures(panel)
     if failed:
         raise GateFailure("the backtest needs a gated panel; failed gates: " + ", ".join(failed))

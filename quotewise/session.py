@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +45,20 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/quotewise/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
+
+    Used where one intermediate feeds several actions (a gate check and the
+    result, or the grid of a backtest): it is computed once, and a lost
+    executor re-reads the files instead of recomputing the lineage. Parquet
+    keeps the columns typed and lets later scans prune and push filters.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def tune_for_panels(spark: SparkSession) -> None:
     """Session settings the per-ticker plans are written for.
 

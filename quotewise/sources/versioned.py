@@ -55,6 +55,14 @@ class VersionedTables:
     def latest(self, spark: SparkSession, key: str = "") -> tuple[int, str] | None:
         return self.heads(spark).get(key)
 
+    def newest(self, spark: SparkSession) -> tuple[int, str, str] | None:
+        """(seq, key, folder) of the most recent commit under any key."""
+        heads = self.heads(spark)
+        if not heads:
+            return None
+        key, (seq, folder) = max(heads.items(), key=lambda kv: kv[1][0])
+        return seq, key, folder
+
     def read(self, spark: SparkSession, name: str, key: str = "") -> DataFrame | None:
         head = self.latest(spark, key)
         if head is None:

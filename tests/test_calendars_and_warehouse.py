@@ -92,7 +92,7 @@ def test_failed_gate_keeps_the_published_panel(spark, tmp_path):
     wh = fresh_dir(spark, "test-wh")
     with pytest.raises(jobs.GateFailure):
         jobs.clean_latest_snapshot(spark, base, wh)
-    assert jobs.Warehouse(wh).panel.latest(spark) is None
+    assert jobs.Warehouse(wh).panel.newest(spark) is None
 
 
 def test_csv_export_round_trip_and_malformed_rows(spark):
@@ -130,3 +130,19 @@ def test_surrogate_keys_drop_unknown_tickers(spark):
 
 def test_panel_schema_is_declared(spark):
     assert panel(spark, "A", [1.0]).schema == PANEL
+
+
+def test_refresh_resumes_and_reruns_identically(spark):
+    from conftest import data_dir
+
+    base = data_dir("sf0.001")
+    wh = fresh_dir(spark, "test-refresh")
+    first = sorted(jobs.refresh_warehouse(spark, base, warehouse_root=wh).collect())
+    landed = jobs.Warehouse(wh).raw.versions.commits(spark).count()
+    panels = jobs.Warehouse(wh).panel.commits(spark).count()
+    second = sorted(jobs.refresh_warehouse(spark, base, warehouse_root=wh).collect())
+    assert first == second
+    assert jobs.Warehouse(wh).raw.versions.commits(spark).count() == landed
+    assert jobs.Warehouse(wh).panel.commits(spark).count() == panels
+    flags = jobs.Warehouse(wh).star.read(spark, "dim_date").filter("is_trading_day").count()
+    assert flags > 0
