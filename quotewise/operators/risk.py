@@ -140,7 +140,7 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
     )
-    all_tickers = others.select("ticker").distinct()
+    all_tickers = panel.filter(F.col("ticker") != F.lit(benchmark)).select("ticker").distinct()
     out = all_tickers.join(stats, "ticker", "left")
     return out.select(
         "ticker",

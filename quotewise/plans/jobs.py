@@ -138,6 +138,12 @@ def clean_latest_snapshot(
     return written
 
 
+def read_warehouse_table(spark: SparkSession, warehouse_root: str, area: str, name: str, key: str = "") -> DataFrame | None:
+    """The newest committed version of one warehouse table (e.g. area 'star', name 'fact_daily_prices')."""
+    versions = getattr(Warehouse(warehouse_root), area)
+    return versions.read(spark, name, key)
+
+
 def published_panel(spark: SparkSession, warehouse_root: str, snapshot: dt.date | None = None) -> DataFrame | None:
     """The newest published panel, or the one cleaned from ``snapshot``; None if absent."""
     versions = Warehouse(warehouse_root).panel
@@ -478,9 +484,14 @@ def latest_export(spark: SparkSession, name: str, warehouse_root: str) -> str:
 
 
 def export_table(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Export the clean panel (universe 'all') and read the export back."""
+    """Export the clean panel (universe 'all') in ticker and date order and read it back.
+
+    The order is a range-partitioned sort, so the files come out in order
+    without funnelling rows through one task.
+    """
     wh = Warehouse.resolve(spark, warehouse_root)
-    folder = export_csv(spark, inputs.clean_prices(spark, base_dir), "clean_prices", wh.root)
+    ordered = inputs.clean_prices(spark, base_dir).orderBy("ticker", "date")
+    folder = export_csv(spark, ordered, "clean_prices", wh.root)
     return read_prices_csv(spark, folder)
 
 

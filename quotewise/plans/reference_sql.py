@@ -280,7 +280,7 @@ s AS (
 )
 SELECT t.ticker, coalesce(s.n, 0) AS n_dates,
   CASE WHEN s.n >= 2 AND s.sxx * s.syy > 0 THEN s.sxy / sqrt(s.sxx * s.syy) END AS correlation
-FROM (SELECT DISTINCT ticker FROM r WHERE ticker <> 'XCMP') t LEFT JOIN s USING (ticker)
+FROM (SELECT DISTINCT ticker FROM panel WHERE ticker <> 'XCMP') t LEFT JOIN s USING (ticker)
 """
 
 RETURN_CORRELATION_SQL = WATCHLIST_PANEL + """,

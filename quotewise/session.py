@@ -57,16 +57,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def tune_for_panels(spark: SparkSession) -> None:
-    """Session settings the per-ticker plans are written for.
-
-    Adaptive execution re-plans joins and coalesces shuffle partitions at
-    runtime; skew-join splitting keeps a hot key from stalling one task.
-    Arrow moves batches to the Python kernels.
-    """
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
