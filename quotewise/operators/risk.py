@@ -152,12 +152,12 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
 def _pairs_by_matrix(rets: DataFrame, tickers: list[str]) -> DataFrame:
     """Pair statistics from per-partition co-moment matrices.
 
-    Returns are hashed by date; each partition becomes a masked date-by-ticker
-    matrix and one matrix product gives its partial pair sums (count, sums,
-    squares, cross products), centred by each ticker's overall mean so the
-    sums do not cancel. A partition emits one row of k x k partials, and the
-    partials are summed by matrix cell. Pair rows are never materialised
-    per date.
+    Returns are hashed by date and sorted inside each partition; each Arrow
+    batch becomes a masked date-by-ticker matrix and matrix products give its
+    pair sums (count, sums, squares, cross products), centred by each
+    ticker's overall mean so the sums do not cancel. A partition emits one
+    row of k x k partials, and the partials are summed by matrix cell. Pair
+    rows are never materialised per date.
     """
     spark = rets.sparkSession
     k = len(tickers)
@@ -170,28 +170,45 @@ def _pairs_by_matrix(rets: DataFrame, tickers: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(nm, T.ArrayType(T.DoubleType())) for nm in names])
 
     def partials(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        cols = pdf["ticker"].map(index).to_numpy()
-        rows, dates = pd.factorize(pdf["date"])
-        X = np.full((len(dates), k), np.nan)
-        X[rows, cols] = pdf["x"].to_numpy(dtype="float64")
-        M = (~np.isnan(X)).astype("float64")
-        Z = np.where(M > 0, X - centre[None, :], 0.0)
-        Z2 = Z * Z
-        out = {
-            "n": M.T @ M,
-            "sa": Z.T @ M,
-            "sb": M.T @ Z,
-            "saa": Z2.T @ M,
-            "sbb": M.T @ Z2,
-            "sab": Z.T @ Z,
-        }
-        yield pd.DataFrame({nm: [out[nm].ravel()] for nm in names})
-
-    spread = rets.select("date", "ticker", "x").repartition("date")
+        # Rows arrive sorted by date; each Arrow batch is folded into running
+        # sums, holding back its last date in case that date continues in the
+        # next batch. Memory stays at one batch plus one date.
+        acc = {nm: np.zeros((k, k)) for nm in names}
+        carry = None
+        seen = False
+
+        def fold(pdf):
+            cols = pdf["ticker"].map(index).to_numpy()
+            rows, dates = pd.factorize(pdf["date"])
+            X = np.full((len(dates), k), np.nan)
+            X[rows, cols] = pdf["x"].to_numpy(dtype="float64")
+            M = (~np.isnan(X)).astype("float64")
+            Z = np.where(M > 0, X - centre[None, :], 0.0)
+            Z2 = Z * Z
+            acc["n"] += M.T @ M
+            acc["sa"] += Z.T @ M
+            acc["sb"] += M.T @ Z
+            acc["saa"] += Z2.T @ M
+            acc["sbb"] += M.T @ Z2
+            acc["sab"] += Z.T @ Z
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            seen = True
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            last = batch["date"].iloc[-1]
+            tail = batch["date"] == last
+            carry = batch[tail]
+            if (~tail).any():
+                fold(batch[~tail])
+        if carry is not None and len(carry):
+            fold(carry)
+        if seen:
+            yield pd.DataFrame({nm: [acc[nm].ravel()] for nm in names})
+
+    spread = rets.select("date", "ticker", "x").repartition("date").sortWithinPartitions("date")
     parts = spread.mapInPandas(partials, schema)
     cells = parts.select(F.posexplode(F.arrays_zip(*[F.col(nm) for nm in names])).alias("cell", "v"))
     sums = cells.groupBy("cell").agg(*[F.sum(F.col(f"v.{nm}")).alias(nm) for nm in names])

@@ -111,3 +111,33 @@ def test_distributed_positions_match_a_sort(spark):
     for t, v in vals:
         want = None if v is None else 1 + sum(1 for _, w in vals if w is not None and w > v)
         assert ranks[t] == want
+
+
+def test_pair_correlation_matches_numpy_when_dates_straddle_batches(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(9)
+    dates = pd.date_range("2024-01-01", periods=60, freq="D").date
+    rows = []
+    for t in ("A", "B", "C"):
+        for i, day in enumerate(dates):
+            if (t == "C" and i % 4 == 0) or (t == "B" and i % 7 == 3):
+                continue
+            rows.append((day, t, 1.0, 1.0, 1.0, 1.0, 1.0, 1, float(rng.normal())))
+    p = spark.createDataFrame(rows, PANEL)
+    universe = spark.createDataFrame([("A",), ("B",), ("C",)], "ticker string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = {(r["ticker_a"], r["ticker_b"]): r for r in risk.return_correlation(p, universe).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    frame = pd.DataFrame(rows, columns=[f.name for f in PANEL.fields]).pivot(index="date", columns="ticker", values="daily_return")
+    for a in "ABC":
+        for b in "ABC":
+            if a == b:
+                continue
+            both = frame[[a, b]].dropna()
+            assert got[(a, b)]["n_dates"] == len(both)
+            assert got[(a, b)]["correlation"] == pytest.approx(np.corrcoef(both[a], both[b])[0, 1], abs=1e-12)
