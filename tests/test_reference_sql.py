@@ -6,13 +6,18 @@ import pytest
 from conftest import data_dir
 from frames import duck, same_rows
 
-from quotewise.plans import analytics, jobs
+from quotewise.plans import analytics, jobs, streams
 from quotewise.plans.reference_sql import reference_sql
 
-QUERY_FUNCTIONS = {
-    name: getattr(analytics, name, None) or getattr(jobs, name)
-    for name in reference_sql()
-}
+
+def _query(name):
+    for module in (analytics, jobs, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+QUERY_FUNCTIONS = {name: _query(name) for name in reference_sql()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
