@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotewise.functions.columns import safe_div, series_window
+from quotewise.functions.columns import safe_div, series_window, to_date_so_far
 from quotewise.functions.ranking import positions, rank_desc
 from quotewise.operators import features
 
@@ -390,10 +390,15 @@ def seasonal_decomposition(panel: DataFrame, period: int = 252) -> DataFrame:
     )
     eligible = base.filter((F.col("_n") >= 2 * period) & (F.col("_bad") == 0))
     x = F.col("observed")
-    m1 = F.avg(x).over(w.rowsBetween(-half, period - half - 1))
-    m2 = F.avg(x).over(w.rowsBetween(-(period - half - 1), half))
+    # Both centred means are differences of one running sum, read at fixed
+    # offsets: linear in the series length instead of one frame per row.
+    running = eligible.withColumn("_cs", F.sum(x).over(to_date_so_far(w)))
+    cs = F.col("_cs")
+    before = period - half + 1
+    m1 = (F.lead(cs, period - half - 1).over(w) - F.coalesce(F.lag(cs, half + 1).over(w), F.lit(0.0))) / period
+    m2 = (F.lead(cs, half).over(w) - F.coalesce(F.lag(cs, before - 1).over(w), F.lit(0.0))) / period
     inside = (F.col("t") >= half) & (F.col("t") <= F.col("_n") - 1 - half)
-    trended = eligible.withColumn("trend", F.when(inside, (m1 + m2) / 2)).withColumn("phase", F.col("t") % period)
+    trended = running.withColumn("trend", F.when(inside, (m1 + m2) / 2)).withColumn("phase", F.col("t") % period)
     phase_mean = F.avg(safe_div(x, F.col("trend"))).over(Window.partitionBy("ticker", "phase"))
     with_phase = trended.withColumn("_pm", phase_mean)
     norm = F.avg(F.when(F.col("t") < period, F.col("_pm"))).over(whole)
