@@ -49,11 +49,12 @@ def newest_snapshot(raw: DataFrame) -> DataFrame:
 
 
 def in_watchlist(df: DataFrame, watchlist: DataFrame, ticker_col: str = "ticker") -> DataFrame:
-    """Rows whose ticker equals a watchlist ticker exactly (case and spaces count).
+    """Rows whose ticker equals a listed ticker exactly (case and spaces count).
 
-    A left-semi join, which never repeats a row however often a ticker is
-    listed; the small watchlist side is broadcast by the planner from its
-    file size, or at runtime by adaptive execution.
+    ``watchlist`` is any frame with a ``ticker`` column: the watchlist, a
+    sector's members or an explicit list. A left-semi join never repeats a
+    row however often a ticker is listed; the small list side is broadcast
+    by the planner from its file size, or at runtime by adaptive execution.
     """
     keys = watchlist.select(F.col("ticker").alias("_wl_ticker"))
     return df.join(keys, df[ticker_col] == keys["_wl_ticker"], "left_semi")

@@ -179,14 +179,25 @@ def _universe_members(spark, base_dir, universe) -> DataFrame:
     return spark.createDataFrame([(t,) for t in universe], "ticker string")
 
 
+def _universe_returns(spark: SparkSession, base_dir: str, members: DataFrame) -> DataFrame:
+    """Daily returns of the universe's tickers, written once for the several passes.
+
+    A ticker's clean rows never depend on other tickers, so the raw quotes
+    are narrowed to the universe before cleaning.
+    """
+    snapshot = cleaning.in_watchlist(cleaning.newest_snapshot(inputs.raw_quotes(spark, base_dir)), members)
+    panel = cleaning.clean_panel(snapshot).select("ticker", "date", "daily_return")
+    return materialize(panel, "universe-returns")
+
+
 def return_correlation(spark: SparkSession, base_dir: str, universe="watchlist") -> DataFrame:
     members = _universe_members(spark, base_dir, universe)
-    return risk.return_correlation(_panel(spark, base_dir), members)
+    return risk.return_correlation(_universe_returns(spark, base_dir, members), members)
 
 
 def concentration_pairs(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     wl = inputs.watchlist(spark, base_dir)
-    corr = risk.return_correlation(_panel(spark, base_dir, "watchlist"), wl.select("ticker"))
+    corr = risk.return_correlation(_universe_returns(spark, base_dir, wl.select("ticker")), wl.select("ticker"))
     return risk.concentration_pairs(corr, wl, k)
 
 
