@@ -264,3 +264,50 @@ def audit_report(raw_watch: DataFrame, panel: DataFrame, expected_tickers: int =
         F.struct(F.lit("Historical end").alias("Check"), F.col("end").alias("Result"), F.lit("PASS").alias("Status")),
     ]
     return m.select(F.inline(F.array(*rows)))
+
+
+def snapshot_restatements(raw: DataFrame) -> DataFrame:
+    """Adjusted closes that changed between consecutive snapshots of a quote.
+
+    Each extract run re-sends full histories, and dividends restate earlier
+    adjusted closes. Per (snapshot, date, ticker) the first-landed non-empty
+    bar is kept (a map-side combined aggregate); then, per (ticker, date),
+    consecutive snapshots are compared. A (ticker, date) group holds one row
+    per extract run, so the window is bounded by the number of runs.
+    """
+    from pyspark.sql import Window
+
+    from quotewise.functions.columns import nan_to_null
+
+    prices = raw.select(
+        "snapshot_date",
+        "quote_date",
+        "ticker",
+        "ingest_seq",
+        *[nan_to_null(c).alias(c) for c in PRICE_FIELDS],
+    ).na.drop(how="all", subset=list(PRICE_FIELDS))
+    first = prices.groupBy("snapshot_date", "quote_date", "ticker").agg(
+        F.min_by("adj_close", "ingest_seq").alias("adj_close")
+    )
+    w = Window.partitionBy("ticker", "quote_date").orderBy("snapshot_date")
+    paired = first.select(
+        "ticker",
+        "quote_date",
+        "snapshot_date",
+        F.lag("snapshot_date").over(w).alias("previous_snapshot"),
+        F.lag("adj_close").over(w).alias("previous_adj_close"),
+        "adj_close",
+    )
+    changed = paired.filter(
+        F.col("previous_snapshot").isNotNull() & ~F.col("adj_close").eqNullSafe(F.col("previous_adj_close"))
+    )
+    prev = F.col("previous_adj_close")
+    return changed.select(
+        "ticker",
+        "quote_date",
+        "snapshot_date",
+        "previous_snapshot",
+        "previous_adj_close",
+        "adj_close",
+        F.when(prev > 0, (F.col("adj_close") / prev - 1) * 100).alias("change_pct"),
+    )

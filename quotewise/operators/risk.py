@@ -411,3 +411,43 @@ def seasonal_decomposition(panel: DataFrame, period: int = 252) -> DataFrame:
         "seasonal",
         safe_div(x, F.col("trend") * F.col("seasonal")).alias("resid"),
     )
+
+
+def drawdown_episodes(panel: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Falls from a running peak deeper than ``threshold``, with peak, trough and recovery.
+
+    An episode runs from a row at its running peak to the row before the
+    next new peak. Rows are numbered into episodes by a running count of
+    peak rows, so each episode is one group of one ticker; the recovery
+    date is the first row of the following episode. Episodes still open at
+    the end of the series have no recovery date.
+    """
+    w = series_window()
+    p = _price()
+    peak = F.max(p).over(to_date_so_far(w))
+    marked = panel.select("ticker", "date", p.alias("price"), peak.alias("peak")).withColumn(
+        "_new_peak", (F.col("price") >= F.col("peak")).cast("int")
+    )
+    numbered = marked.withColumn("episode", F.sum("_new_peak").over(to_date_so_far(w))).withColumn(
+        "dd", safe_div(F.col("price"), F.col("peak")) - 1
+    )
+    per = numbered.groupBy("ticker", "episode").agg(
+        F.min("date").alias("peak_date"),
+        F.min_by("price", "date").alias("peak_price"),
+        F.min_by(F.struct("date", "price"), F.struct("dd", "date")).alias("_trough"),
+        F.min("dd").alias("depth"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    ordered = Window.partitionBy("ticker").orderBy("episode")
+    with_recovery = per.withColumn("recovery_date", F.lead("peak_date").over(ordered))
+    deep = with_recovery.filter(F.col("depth") <= -threshold)
+    return deep.select(
+        "ticker",
+        "peak_date",
+        "peak_price",
+        F.col("_trough.date").alias("trough_date"),
+        F.col("_trough.price").alias("trough_price"),
+        F.bround(F.col("depth") * 100, 2).alias("max_drawdown_pct"),
+        "recovery_date",
+        F.col("rows").cast("long").alias("rows"),
+    )

@@ -243,6 +243,14 @@ def seasonal_decomposition(spark: SparkSession, base_dir: str, period: int = 252
     return risk.seasonal_decomposition(_panel(spark, base_dir), period)
 
 
+def drawdown_episodes(spark: SparkSession, base_dir: str, threshold: float = 0.2) -> DataFrame:
+    return risk.drawdown_episodes(_panel(spark, base_dir), threshold)
+
+
+def snapshot_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.snapshot_restatements(inputs.raw_quotes(spark, base_dir))
+
+
 # ---- calendars
 
 

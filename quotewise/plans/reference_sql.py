@@ -556,6 +556,56 @@ FROM raw_quotes GROUP BY snapshot_date
 """
 
 
+DRAWDOWN_EPISODES_SQL = CLEAN_PANEL + """,
+m AS (
+  SELECT ticker, date, adj_close AS price, max(adj_close) OVER wall AS peak
+  FROM panel WINDOW wall AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+e AS (
+  SELECT *, sum(CASE WHEN price >= peak THEN 1 ELSE 0 END) OVER wall AS episode,
+    CASE WHEN peak = 0 THEN NULL ELSE price / peak - 1 END AS dd
+  FROM m WINDOW wall AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+g AS (
+  SELECT ticker, episode, min(date) AS peak_date, arg_min(price, date) AS peak_price,
+    min(dd) AS depth, count(*) AS rows
+  FROM e GROUP BY ticker, episode
+),
+t AS (
+  SELECT ticker, episode, date AS trough_date, price AS trough_price
+  FROM e WHERE dd IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, episode ORDER BY dd, date) = 1
+)
+SELECT g.ticker, g.peak_date, g.peak_price, t.trough_date, t.trough_price,
+  round_even(g.depth * 100, 2) AS max_drawdown_pct,
+  lead(g.peak_date) OVER (PARTITION BY g.ticker ORDER BY g.episode) AS recovery_date, g.rows
+FROM g LEFT JOIN t USING (ticker, episode)
+QUALIFY g.depth <= -0.2
+"""
+
+SNAPSHOT_RESTATEMENTS_SQL = """
+WITH p AS (
+  SELECT snapshot_date, quote_date, ticker, ingest_seq,
+    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close
+  FROM raw_quotes
+  WHERE NOT ((open_price IS NULL OR isnan(open_price)) AND (high_price IS NULL OR isnan(high_price))
+         AND (low_price IS NULL OR isnan(low_price)) AND (close_price IS NULL OR isnan(close_price))
+         AND (adj_close IS NULL OR isnan(adj_close)))
+),
+f AS (
+  SELECT snapshot_date, quote_date, ticker, adj_close FROM p
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, quote_date, ticker ORDER BY ingest_seq) = 1
+),
+l AS (
+  SELECT ticker, quote_date, snapshot_date,
+    lag(snapshot_date) OVER w AS previous_snapshot, lag(adj_close) OVER w AS previous_adj_close, adj_close
+  FROM f WINDOW w AS (PARTITION BY ticker, quote_date ORDER BY snapshot_date)
+)
+SELECT *, CASE WHEN previous_adj_close > 0 THEN (adj_close / previous_adj_close - 1) * 100 END AS change_pct
+FROM l WHERE previous_snapshot IS NOT NULL AND adj_close IS DISTINCT FROM previous_adj_close
+"""
+
+
 CHECK_CONSTRAINTS_SQL = """
 WITH s AS (SELECT * FROM securities), f AS (SELECT * FROM stored_forecasts),
 dates AS (
@@ -723,4 +773,6 @@ def reference_sql() -> dict[str, str]:
         "stream_latest_bar": STREAM_LATEST_BAR_SQL,
         "stream_ticker_coverage": STREAM_TICKER_COVERAGE_SQL,
         "stream_quality_counts": STREAM_QUALITY_COUNTS_SQL,
+        "drawdown_episodes": DRAWDOWN_EPISODES_SQL,
+        "snapshot_restatements": SNAPSHOT_RESTATEMENTS_SQL,
     }
