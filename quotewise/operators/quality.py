@@ -72,8 +72,9 @@ def ticker_coverage(panel: DataFrame) -> DataFrame:
 
 
 def _long_values(panel: DataFrame, columns=DESCRIBED) -> DataFrame:
+    """(ticker, date, column_name, value) for every non-NULL cell of the described columns."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-    return panel.select(F.inline(cells)).filter(F.col("value").isNotNull())
+    return panel.select("ticker", "date", F.inline(cells)).filter(F.col("value").isNotNull())
 
 
 def describe_prices(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
@@ -108,7 +109,9 @@ def describe_prices(panel: DataFrame, approx_accuracy: int | None = None) -> Dat
 
 
 def _exact_quartiles(long: DataFrame, stats: DataFrame) -> DataFrame:
-    numbered = positions(long, [F.col("value").asc()], "pos", group="column_name")
+    # Ticker and date break ties, so a value shared by many rows (a zero
+    # volume, a flat day) still spreads over several range partitions.
+    numbered = positions(long, [F.col("value").asc(), F.col("ticker").asc(), F.col("date").asc()], "pos", group="column_name")
     wanted = stats.select(
         "column_name",
         F.inline(
