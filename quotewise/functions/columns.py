@@ -66,11 +66,3 @@ def full_window(agg, x: Column, w: WindowSpec, n: int) -> Column:
 
 def sqrt_trading_year() -> Column:
     return F.lit(math.sqrt(TRADING_DAYS_PER_YEAR))
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    return F.bround(c, digits)
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    return F.round(c, digits)

@@ -35,11 +35,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job's published tables below the shared folder."""
-    return f"{shared_dir(spark)}/quotewise/{name}"
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder below the shared folder (one per run)."""
     return f"{shared_dir(spark)}/quotewise/{name}/run-{uuid.uuid4().hex[:12]}"
