@@ -3,7 +3,9 @@
 Folds are found with one window pass over each weekday-filled series: a row
 is a fold's cutoff when its row number equals n - horizon - step * i, and the
 test window's dates come from ``lead``. Test rows are matched to their fold
-by arithmetic on row numbers, so no series is copied per fold for scoring.
+by arithmetic on row numbers, so scoring never copies a series per fold;
+only model fitting, which needs each training window, does (at most
+``folds`` copies of a bounded series).
 """
 
 from __future__ import annotations
@@ -68,9 +70,10 @@ def walk_forward_folds(
 def test_rows(grid: DataFrame, horizon: int = HORIZON, folds: int = FOLDS, step: int = FOLD_STEP, min_train: int = MIN_TRAIN) -> DataFrame:
     """Each fold's test rows with the last training price beside the actual price.
 
-    A row at number rn belongs to fold i when 1 <= rn - cut_i <= horizon;
-    the cutoff price rides along the series as a running value, so this is a
-    window pass and an explode of at most ``folds`` candidates per row.
+    A row at number rn belongs to fold i when 1 <= rn - cut_i <= horizon, so
+    each row is matched to its folds by arithmetic on an explode of at most
+    ``folds`` candidates; the cutoff price comes from an equi-join on
+    (ticker, cut), which touches one row per fold.
     """
     num = numbered_series(grid)
     cand = num.select(

@@ -1,8 +1,8 @@
 """Jobs that publish tables: the refresh chain, the star schema, forecasts,
 backtests, the feature table and CSV exports.
 
-Every job writes below a warehouse folder (``warehouse``; by default a new
-folder below the session's shared checkpoint folder). Tables are published
+Every job writes below a warehouse folder (``warehouse_root``; by default a
+new folder below the session's shared checkpoint folder). Tables are published
 through commit logs (``VersionedTables``): a job validates first, writes new
 folders, and commits last, so a failed gate or a lost executor leaves the
 previously published state in force, and a rerun resumes by running the
