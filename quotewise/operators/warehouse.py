@@ -226,7 +226,7 @@ def replace_model_rows(store: DataFrame, new_rows: DataFrame, model: str) -> Dat
     key and step, so ids stay unique without a global numbering pass.
     """
     kept = store.filter(F.col("model_name").isNull() | (F.col("model_name") != F.lit(model)))
-    # Two scalars (the largest id and the horizon) resolved once on the driver.
+    # Two scalars (the largest id and the horizon) resolved once on the Spark driver.
     top = store.agg(F.max("forecast_id")).first()[0] or 0
     horizon = new_rows.agg(F.max("step")).first()[0] or 0
     fresh = new_rows.select(
