@@ -25,12 +25,17 @@ from quotewise.sources.tables import PRICE_FIELDS, RAW_QUOTES
 RAW_COLUMNS = [f.name for f in RAW_QUOTES.fields]
 
 
-def read_raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_quotes*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw quote files arriving in ``folder``, under the declared schema."""
-    reader = spark.readStream.schema(RAW_QUOTES).option("pathGlobFilter", file_glob)
+def read_raw_stream(spark: SparkSession, folder: str, pattern: str = "raw_quotes*.parquet", max_files: int | None = None) -> DataFrame:
+    """Raw quote files arriving in ``folder``, under the declared schema.
+
+    ``pattern`` is a path glob: it matches single landed files as well as
+    folders of part files, and files that arrive later are picked up by
+    later micro-batches.
+    """
+    reader = spark.readStream.schema(RAW_QUOTES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def non_empty(quotes: DataFrame) -> DataFrame:
