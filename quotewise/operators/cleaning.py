@@ -83,7 +83,7 @@ def drop_empty_bars(quotes: DataFrame, prices=PANEL_PRICES) -> DataFrame:
     return quotes.na.drop(how="all", subset=list(prices))
 
 
-def keep_first_landed(quotes: DataFrame, keys=("date", "ticker"), seq: str = "ingest_seq") -> DataFrame:
+def keep_first_landed(quotes: DataFrame, keys=("date", "ticker"), seq: str = "ingest_seq", copies: str | None = None) -> DataFrame:
     """Per key keep the row with the smallest load sequence, complete or not.
 
     One ``min_by`` per column keeps fixed-width buffers, so the plan is a hash
@@ -92,7 +92,10 @@ def keep_first_landed(quotes: DataFrame, keys=("date", "ticker"), seq: str = "in
     the columns always come from the same row.
     """
     others = [c for c in quotes.columns if c not in keys]
-    return quotes.groupBy(*keys).agg(*[F.min_by(c, F.col(seq)).alias(c) for c in others])
+    aggs = [F.min_by(c, F.col(seq)).alias(c) for c in others]
+    if copies:
+        aggs.append(F.count(F.lit(1)).alias(copies))
+    return quotes.groupBy(*keys).agg(*aggs)
 
 
 def forward_fill_prices(quotes: DataFrame, prices=PANEL_PRICES) -> DataFrame:
@@ -121,13 +124,16 @@ def finish_panel(quotes: DataFrame) -> DataFrame:
     )
 
 
-def clean_panel(snapshot: DataFrame, strict: bool = False) -> DataFrame:
-    """The clean daily panel from the rows of one raw snapshot.
+def first_landed_bars(snapshot: DataFrame, copies: str | None = None) -> DataFrame:
+    """Non-empty bars of one snapshot, first-landed copy per (date, ticker).
 
-    ``strict`` drops every row with any missing price instead of filling.
-    Closed days stay absent and outliers are kept; weekend rows stay.
+    With ``copies`` the number of non-empty copies per key is kept too.
     """
-    bars = keep_first_landed(drop_empty_bars(normalized_quotes(snapshot)))
+    return keep_first_landed(drop_empty_bars(normalized_quotes(snapshot)), copies=copies)
+
+
+def panel_from_bars(bars: DataFrame, strict: bool = False) -> DataFrame:
+    """The clean panel from first-landed bars (fill or drop, volume, return)."""
     if strict:
         kept = bars.na.drop(how="any", subset=list(PANEL_PRICES))
     else:
@@ -135,10 +141,22 @@ def clean_panel(snapshot: DataFrame, strict: bool = False) -> DataFrame:
     return finish_panel(kept.drop("ingest_seq"))
 
 
+def clean_panel(snapshot: DataFrame, strict: bool = False) -> DataFrame:
+    """The clean daily panel from the rows of one raw snapshot.
+
+    ``strict`` drops every row with any missing price instead of filling.
+    Closed days stay absent and outliers are kept; weekend rows stay.
+    """
+    return panel_from_bars(first_landed_bars(snapshot), strict)
+
+
+def dedupe_report_from_bars(bars: DataFrame, copies: str = "_copies") -> DataFrame:
+    """Per ticker, non-empty bars and the copies the first-landed rule dropped."""
+    return bars.groupBy("ticker").agg(
+        F.sum(copies).alias("bars"), F.sum(F.col(copies) - 1).alias("dropped_copies")
+    )
+
+
 def dedupe_report(snapshot: DataFrame) -> DataFrame:
     """Per ticker, non-empty bars and the copies the first-landed rule drops."""
-    bars = drop_empty_bars(normalized_quotes(snapshot))
-    per_key = bars.groupBy("date", "ticker").count()
-    return per_key.groupBy("ticker").agg(
-        F.sum("count").alias("bars"), F.sum(F.col("count") - 1).alias("dropped_copies")
-    )
+    return dedupe_report_from_bars(first_landed_bars(snapshot, copies="_copies"))

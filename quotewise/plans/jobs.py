@@ -125,8 +125,11 @@ def clean_latest_snapshot(
     newest = cleaning.latest_snapshot_date(raw)
     snapshot = raw.filter(F.col("snapshot_date") == F.lit(newest))
     watch = cleaning.in_watchlist(snapshot, inputs.watchlist(spark, base_dir))
-    panel = cleaning.clean_panel(watch)
-    report = cleaning.dedupe_report(watch)
+    # One pass over the raw snapshot: the first-landed bars, with their copy
+    # counts, feed both the panel and the dedupe report.
+    bars = materialize(cleaning.first_landed_bars(watch, copies="_copies"), "first-landed")
+    panel = cleaning.panel_from_bars(bars.drop("_copies"))
+    report = cleaning.dedupe_report_from_bars(bars)
     staged = wh.panel.stage(spark, {"panel": panel, "dedupe_report": report}, key=newest.isoformat())
     written = spark.read.schema(tables.PANEL).parquet(f"{staged[2]}/panel")
     failed = gate_failures(written, expected_tickers)
