@@ -9,9 +9,14 @@ through a single task or the Spark driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.session import materialize
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,21 +42,19 @@ def positions(
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id is (partition << 33) + index inside the partition.
-    local = ranged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
+    numbered = ranged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1).drop("_mono")
+    # Written once: both reads below see the same partition boundaries.
+    local = materialize(numbered, "positions")
     by = ["_part"] + ([group] if group else [])
-    sizes = local.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    if group:
-        earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    if group:
-        # The first local row of a group inside a partition may not be the
-        # partition's first row: subtract the rows of earlier groups there.
-        first_local = local.groupBy(*by).agg(F.min("_local").alias("_first"))
-        offsets = offsets.join(first_local, by).withColumn("_offset", F.col("_offset") - F.col("_first") + 1).drop("_first")
-    joined = local.join(offsets, by, "left")
-    out = joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-    return out.drop("_part", "_mono", "_local", "_offset")
+    sizes = local.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*([group] if group else [])).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A group may start inside a partition: leave out the rows of earlier groups there.
+    start = F.lit(1) if group is None else F.col("_first")
+    offset = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - start + 1
+    offsets = sizes.select(*(F.col(c).alias(f"_of{c}") for c in by), offset.alias("_offset"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in by))
+    out = local.join(offsets, same).withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
+    return out.select(*df.columns, name)
 
 
 def rank_desc(df: DataFrame, value: str, tie: str, name: str = "rank") -> DataFrame:
@@ -59,4 +62,4 @@ def rank_desc(df: DataFrame, value: str, tie: str, name: str = "rank") -> DataFr
     numbered = positions(df, [F.col(value).desc_nulls_last(), F.col(tie).asc()], "_pos")
     firsts = numbered.filter(F.col(value).isNotNull()).groupBy(value).agg(F.min("_pos").alias("_first"))
     ranked = numbered.join(firsts, value, "left")
-    return ranked.withColumn(name, F.col("_first").cast("int")).drop("_pos", "_first")
+    return ranked.withColumn(name, F.col("_first").cast("long")).drop("_pos", "_first")
