@@ -38,7 +38,8 @@ BANDS, BAND_ROWS = 50, 6
 SKETCH, SKETCH_BATCH = 128, 32
 #: Pairs are dropped when their similarity reaches the threshold with less than this probability.
 MISS_PROBABILITY = 1e-6
-HUB_ROUNDS = 2
+#: Rounds that compare documents with hubs only, and the bands that each of them looks at.
+HUB_ROUNDS, HUB_BANDS = 3, 4
 #: Id lists up to this many rows are broadcast; longer ones are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -182,24 +183,31 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed_batches, "a long, b long")
 
 
-def _apart(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Bucket members with their component, in buckets that hold more than one component."""
-    placed = members.join(stars, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(mixed.filter("low < high").select("key"), "key", "left_semi")
+def _members(signed: DataFrame, stars: DataFrame, bands: str) -> DataFrame:
+    """(key, doc_id, component) of every document in the given bands."""
+    placed = signed.join(stars, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    return placed.select("doc_id", "component", F.explode(F.expr(bands)).alias("key"))
 
 
-def _hub_pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Each bucket member with the bucket's hub, unless both are in one component."""
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the hub of its bucket, unless both are in one component."""
     hubs = members.groupBy("key").agg(
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(seed))).alias("hub")
-    )
-    return (
-        members.join(hubs, "key")
-        .filter("component <> hub.component")
-        .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), "doc_id")
-        .distinct()
+        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "key")).alias("hub"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
+    hubs = hubs.filter("low < high").select(F.col("key").alias("of"), F.col("hub.doc_id").alias("other"), F.col("hub.component").alias("there"))
+    apart = (F.col("key") == F.col("of")) & (F.col("component") != F.col("there"))
+    return members.join(hubs, apart).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Every pair of a bucket whose documents are in different components."""
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rest = materialize(members.join(mixed.select("key"), "key", "left_semi"), "near-apart")
+    other = rest.select(F.col("key").alias("of"), F.col("doc_id").alias("other"), F.col("component").alias("there"))
+    apart = (F.col("key") == F.col("of")) & (F.col("component") != F.col("there")) & (F.col("doc_id") < F.col("other"))
+    return rest.join(other, apart).select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,27 +218,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = classes.select(F.col("leader").alias("doc_id"), "set_id")
     one_each = with_id.join(leaders, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id", "set_id"])
     sketches = one_each.select("doc_id", "sketch")
-    banded = one_each.select("doc_id", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    members = materialize(banded.join(shared, "key", "left_semi"), "near-buckets")
+    banded = one_each.select("doc_id", "bands")
 
     stars = docs.sparkSession.createDataFrame([], "doc_id long, component long")
-    for seed in range(HUB_ROUNDS):
-        apart = materialize(_apart(members, stars), "near-apart")
-        pairs = _hub_pairs(apart, seed)
-        best = likely_pairs(pairs.select("a", "b", "doc_id").distinct().select("a", "b").distinct(), sketches)
-        ends = best.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b", "matches")
-        nearest = ends.groupBy("doc_id").agg(F.max(F.struct("matches", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
+    for part in range(HUB_ROUNDS):
+        members = _members(banded, stars, f"slice(bands, {1 + part * HUB_BANDS}, {HUB_BANDS})")
+        likely = likely_pairs(_hub_pairs(members), sketches)
+        # The larger id of a pair is confirmed with its likeliest partner only; later rounds see to the rest.
+        nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a"))
         stars = connected_components(confirmed_pairs(nearest, docs), stars)
-    rest = materialize(_apart(members, stars), "near-apart")
-    other = rest.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    pairs = (
-        rest.join(other, "key")
-        .filter("component <> other_component and doc_id < other")
-        .select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-        .distinct()
-    )
-    stars = connected_components(confirmed_pairs(likely_pairs(pairs, sketches), docs), stars)
+    pairs = likely_pairs(_all_pairs(_members(banded, stars, "bands")), sketches)
+    stars = connected_components(confirmed_pairs(pairs, docs), stars)
 
     grouped = classes.join(stars.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
         "set_id", F.coalesce("component", "leader").alias("component")
