@@ -5,7 +5,7 @@ sketches merge by aggregation. Lines whose estimate lies near the threshold
 are counted exactly. A line on ``LEAST_SITES`` sites or more stays in the
 document with the smallest id that holds it and is removed everywhere else.
 
-Defined cases: lines are compared in lower case with white space collapsed;
+Defined cases: lines are compared in lower case without outer blanks;
 lines of fewer than ``LEAST_WORDS`` words stay; a missing source is a site of
 its own; documents without an id keep their text; missing and empty texts
 stay as they are; a line that repeats inside its first document stays there.
@@ -13,9 +13,13 @@ stay as they are; a line that repeats inside its first document stays there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.session import materialize
+
 LEAST_SITES = 5
 LEAST_WORDS = 3
 #: Sketches of 2**10 registers: estimates err by about 3 %.
@@ -24,50 +28,50 @@ BAND = 4 * 1.04 / 2 ** (REGISTERS_LOG2 / 2)
 
 
 def _line_key(line: Column) -> Column:
-    """A hash of the normalised line, NULL for lines of too few words."""
-    plain = F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-    words = F.length(plain) - F.length(F.replace(plain, F.lit(" "))) + 1
-    return F.when(words >= LEAST_WORDS, F.xxhash64(plain))
+    """A hash of the line in lower case without outer blanks, NULL for lines of too few words."""
+    plain = F.trim(F.lower(line))
+    return F.when(F.substring_index(plain, " ", LEAST_WORDS - 1) != plain, F.xxhash64(plain))
+
 
+def _keyed_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, site and hash of every line that counts, written once for the passes over them."""
+    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    lines = docs.filter("doc_id is not null").select("doc_id", site.alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+    keyed = lines.select(F.col("doc_id").cast("long"), F.xxhash64("site").alias("site"), _line_key(F.col("line")).alias("line"))
+    return materialize(keyed.filter("line is not null"), "line-keys")
 
-def boilerplate_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+
+def boilerplate_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """(line, keeper): hashes of lines on many sites and the smallest document id that has each."""
-    lines = (
-        docs.filter("doc_id is not null")
-        .select("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "site", _line_key(F.col("line")).alias("line"))
-        .filter("line is not null")
-    )
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS_LOG2))).alias("sites"), F.min("doc_id").alias("keeper")
     )
-    near = F.abs(F.col("sites") - least_sites) <= F.ceil(F.lit(least_sites * BAND))
-    wide = spread.filter((F.col("sites") >= least_sites) & ~near)
-    close = lines.join(spread.filter(near).select("line"), "line", "left_semi").select("line", "site", "doc_id")
+    band = math.ceil(least_sites * BAND)
+    spread = materialize(spread.filter(F.col("sites") >= least_sites - band), "line-spread")
+    near = F.col("sites") <= least_sites + band
     counted = (
-        close.groupBy("line", "site").agg(F.min("doc_id").alias("keeper"))
+        lines.join(spread.filter(near).select("line"), "line", "left_semi")
+        .groupBy("line", "site").agg(F.min("doc_id").alias("keeper"))
         .groupBy("line").agg(F.count(F.lit(1)).alias("sites"), F.min("keeper").alias("keeper"))
         .filter(F.col("sites") >= least_sites)
     )
-    return wide.select("line", "keeper").union(counted.select("line", "keeper"))
+    return spread.filter(~near).select("line", "keeper").union(counted.select("line", "keeper"))
 
 
 def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """The documents' columns with shortened texts, and n_lines and n_removed."""
-    plain = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    common = boilerplate_lines(plain, least_sites)
-    held = plain.filter("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    held = held.select("doc_id", _line_key(F.col("line")).alias("line")).join(common, "line").filter("doc_id <> keeper")
+    keyed = _keyed_lines(docs)
+    held = keyed.join(boilerplate_lines(keyed, least_sites), "line").filter("doc_id <> keeper")
     removed = held.groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
-    lines = F.split(F.col("text").cast("string"), "\n")
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_removed", _line_key(x)), F.lit(False)))
-    texts = docs.drop("n_lines", "n_removed", "_removed").join(removed, "doc_id", "left")
+    texts = docs.drop("n_lines", "n_removed", "_removed", "_lines", "_kept").join(removed, "doc_id", "left")
+    kept = F.filter("_lines", lambda x: ~F.coalesce(F.array_contains("_removed", _line_key(x)), F.lit(False)))
     return (
-        texts.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-        .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
+        texts.withColumn("_lines", F.split(F.col("text").cast("string"), "\n"))
+        .withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
+        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_removed", "_kept")
+        .drop("_removed", "_lines", "_kept")
     )
 
 
