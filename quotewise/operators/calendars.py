@@ -16,9 +16,6 @@ from quotewise.functions.columns import date_key, is_weekday, series_window, to_
 
 DIM_DATE_START = "2018-01-01"
 DIM_DATE_END = "2027-12-31"
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def build_dim_date(spark: SparkSession, start: str | dt.date = DIM_DATE_START, end: str | dt.date = DIM_DATE_END) -> DataFrame:
     """One row per calendar day, both ends included.
 
@@ -92,9 +89,7 @@ def future_sessions(last_dates: DataFrame, holidays: DataFrame, market: str = "X
         "ticker",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", reach))).alias("date"),
     ).filter(is_weekday("date"))
-    # The closed-day list was just counted: broadcast it only under a bound.
-    closed_side = F.broadcast(closed) if n_closed <= BROADCAST_ROW_LIMIT else closed
-    open_days = cands.join(closed_side, "date", "left_anti")
+    open_days = cands.join(closed, "date", "left_anti")
     numbered = open_days.withColumn("step", F.row_number().over(series_window()).cast("int"))
     return numbered.filter(F.col("step") <= horizon).select("ticker", "step", "date")
 

@@ -128,8 +128,8 @@ def _exact_quartiles(long: DataFrame, stats: DataFrame) -> DataFrame:
     ).select(
         "column_name",
         "q",
-        (F.floor("at") + 1).cast("int").alias("lo_pos"),
-        (F.ceil("at") + 1).cast("int").alias("hi_pos"),
+        (F.floor("at") + 1).cast("long").alias("lo_pos"),
+        (F.ceil("at") + 1).cast("long").alias("hi_pos"),
         (F.col("at") - F.floor("at")).alias("frac"),
     )
     # wanted has (columns x quartiles) rows: a fixed, tiny table.
@@ -302,7 +302,7 @@ def snapshot_restatements(raw: DataFrame) -> DataFrame:
         "adj_close",
     )
     changed = paired.filter(
-        F.col("previous_snapshot").isNotNull() & ~F.col("adj_close").eqNullSafe(F.col("previous_adj_close"))
+        F.col("previous_snapshot").isNotNull() & (F.col("adj_close") != F.col("previous_adj_close"))
     )
     prev = F.col("previous_adj_close")
     return changed.select(

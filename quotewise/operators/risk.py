@@ -13,11 +13,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotewise.functions.columns import safe_div, series_window, to_date_so_far
+from quotewise.functions.columns import nan_to_null, safe_div, series_window, to_date_so_far
 from quotewise.functions.ranking import positions, rank_desc
 from quotewise.operators import features
+from quotewise.session import materialize
 
 
 def _price():
@@ -28,10 +28,8 @@ def _ret():
     return F.col("daily_return")
 
 
-# Universes up to this many tickers compute pair statistics from per-partition
-# k x k co-moment matrices (k^2 doubles per partition); larger ones join
-# returns on date.
-MATRIX_PAIR_LIMIT = 2000
+#: Tickers per block of the pair correlation; a task holds the returns of two blocks.
+PAIR_BLOCK = 256
 
 
 def cumulative_return_pct(panel: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def cumulative_return_pct(panel: DataFrame) -> DataFrame:
 
 def cumulative_return_rank(panel: DataFrame) -> DataFrame:
     ranked = rank_desc(cumulative_return_pct(panel), "cumulative_return_pct", "ticker")
-    return ranked.select("ticker", "cumulative_return_pct", "rank")
+    return ranked.select("ticker", "cumulative_return_pct", F.col("rank").cast("int").alias("rank"))
 
 
 def max_drawdown(panel: DataFrame) -> DataFrame:
@@ -127,13 +125,13 @@ def _corr(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
 def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
     """Correlation of every other ticker's returns with one benchmark's returns.
 
-    The benchmark has at most one row per date, a size bound by the
-    calendar, so it is broadcast and the panel is never shuffled for the join.
+    The benchmark has at most one row per date, so adaptive execution can
+    broadcast it and spare the panel a shuffle.
     """
     rets = panel.select("ticker", "date", _ret().alias("x")).filter(F.col("x").isNotNull())
     bench = rets.filter(F.col("ticker") == F.lit(benchmark)).select("date", F.col("x").alias("y"))
     others = rets.filter(F.col("ticker") != F.lit(benchmark))
-    pairs = others.join(F.broadcast(bench), "date")
+    pairs = others.join(bench, "date")
     stats = pairs.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.regr_sxy("y", "x").alias("sxy"),
@@ -149,127 +147,66 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
     )
 
 
-def _pairs_by_matrix(rets: DataFrame, tickers: list[str]) -> DataFrame:
-    """Pair statistics from per-partition co-moment matrices.
-
-    Returns are hashed by date and sorted inside each partition; each Arrow
-    batch becomes a masked date-by-ticker matrix and matrix products give its
-    pair sums (count, sums, squares, cross products), centred by each
-    ticker's overall mean so the sums do not cancel. A partition emits one
-    row of k x k partials, and the partials are summed by matrix cell. Pair
-    rows are never materialised per date.
-    """
-    spark = rets.sparkSession
-    k = len(tickers)
-    if k < 2:
-        return spark.createDataFrame([], "ticker_a string, ticker_b string, n_dates bigint, correlation double")
-    means = {r["ticker"]: r["m"] for r in rets.groupBy("ticker").agg(F.avg("x").alias("m")).collect()}
-    index = {t: i for i, t in enumerate(tickers)}
-    centre = np.array([means.get(t) or 0.0 for t in tickers])
-    names = ("n", "sa", "sb", "saa", "sbb", "sab")
-    schema = T.StructType([T.StructField(nm, T.ArrayType(T.DoubleType())) for nm in names])
-
-    def partials(batches):
-        # Rows arrive sorted by date; each Arrow batch is folded into running
-        # sums, holding back its last date in case that date continues in the
-        # next batch. Memory stays at one batch plus one date.
-        acc = {nm: np.zeros((k, k)) for nm in names}
-        carry = None
-        seen = False
-
-        def fold(pdf):
-            cols = pdf["ticker"].map(index).to_numpy()
-            rows, dates = pd.factorize(pdf["date"])
-            X = np.full((len(dates), k), np.nan)
-            X[rows, cols] = pdf["x"].to_numpy(dtype="float64")
-            M = (~np.isnan(X)).astype("float64")
-            Z = np.where(M > 0, X - centre[None, :], 0.0)
-            Z2 = Z * Z
-            acc["n"] += M.T @ M
-            acc["sa"] += Z.T @ M
-            acc["sb"] += M.T @ Z
-            acc["saa"] += Z2.T @ M
-            acc["sbb"] += M.T @ Z2
-            acc["sab"] += Z.T @ Z
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            seen = True
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            last = batch["date"].iloc[-1]
-            tail = batch["date"] == last
-            carry = batch[tail]
-            if (~tail).any():
-                fold(batch[~tail])
-        if carry is not None and len(carry):
-            fold(carry)
-        if seen:
-            yield pd.DataFrame({nm: [acc[nm].ravel()] for nm in names})
-
-    spread = rets.select("date", "ticker", "x").repartition("date").sortWithinPartitions("date")
-    parts = spread.mapInPandas(partials, schema)
-    cells = parts.select(F.posexplode(F.arrays_zip(*[F.col(nm) for nm in names])).alias("cell", "v"))
-    sums = cells.groupBy("cell").agg(*[F.sum(F.col(f"v.{nm}")).alias(nm) for nm in names])
-    i, j = (F.col("cell") / k).cast("int"), (F.col("cell") % k).cast("int")
-    names_arr = F.array(*[F.lit(t) for t in tickers])
-    off = sums.filter(i != j)
-    n = F.col("n")
-    sxx = F.col("saa") - safe_div(F.col("sa") * F.col("sa"), n)
-    syy = F.col("sbb") - safe_div(F.col("sb") * F.col("sb"), n)
-    sxy = F.col("sab") - safe_div(F.col("sa") * F.col("sb"), n)
-    return off.select(
-        F.element_at(names_arr, i + 1).alias("ticker_a"),
-        F.element_at(names_arr, j + 1).alias("ticker_b"),
-        n.cast("long").alias("n_dates"),
-        _corr(n, sxy, F.greatest(sxx, F.lit(0.0)), F.greatest(syy, F.lit(0.0))).alias("correlation"),
-    )
-
-
-def _pairs_by_join(rets: DataFrame) -> DataFrame:
-    """Pair statistics by joining returns on date, for universes too wide for a matrix.
-
-    Only pairs that share at least one date appear on this path.
-    """
-    a = rets.select(F.col("ticker").alias("ticker_a"), "date", F.col("x").alias("xa"))
-    b = rets.select(F.col("ticker").alias("ticker_b"), "date", F.col("x").alias("xb"))
-    joined = a.join(b, "date").filter(F.col("ticker_a") < F.col("ticker_b"))
-    stats = joined.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("n_dates"),
-        F.regr_sxy("xb", "xa").alias("sxy"),
-        F.regr_sxx("xb", "xa").alias("sxx"),
-        F.regr_syy("xb", "xa").alias("syy"),
-    )
-    out = stats
-    return out.select(
-        "ticker_a",
-        "ticker_b",
-        F.coalesce(F.col("n_dates"), F.lit(0)).cast("long").alias("n_dates"),
-        _corr(F.col("n_dates"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"),
+def _block_correlations(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Correlations of every ticker of one block with every ticker of another, over shared dates."""
+    dates = pd.Index(pd.unique(pd.concat([left["date"], right["date"]])))
+
+    def matrix(rows):
+        tickers = pd.Index(rows["ticker"].unique())
+        x = np.full((len(dates), len(tickers)), np.nan)
+        x[dates.get_indexer(rows["date"]), tickers.get_indexer(rows["ticker"])] = rows["x"].to_numpy(dtype="float64", na_value=np.nan)
+        seen = ~np.isnan(x)
+        centre = np.where(seen, x, 0.0).sum(axis=0) / np.maximum(1, seen.sum(axis=0))
+        return tickers, seen.astype("float64"), np.where(seen, x - centre, 0.0)
+
+    (a, ma, za), (b, mb, zb) = matrix(left), matrix(right)
+    n = ma.T @ mb
+    shared = np.maximum(n, 1)
+    sa, sb, saa, sbb = za.T @ mb, ma.T @ zb, (za * za).T @ mb, ma.T @ (zb * zb)
+    sxx, syy, sxy = saa - sa * sa / shared, sbb - sb * sb / shared, za.T @ zb - sa * sb / shared
+    # A side that is constant over the shared dates leaves only rounding.
+    varied = (n >= 2) & (sxx > 1e-13 * saa) & (syy > 1e-13 * sbb)
+    r = np.full(n.shape, np.nan)
+    np.divide(sxy, np.sqrt(np.where(varied, sxx * syy, 1.0)), out=r, where=varied)
+    return pd.DataFrame(
+        {
+            "ticker_a": np.repeat(a.to_numpy(), len(b)),
+            "ticker_b": np.tile(b.to_numpy(), len(a)),
+            "n_dates": n.ravel().astype("int64"),
+            "correlation": np.clip(r, -1, 1).ravel(),
+        }
     )
 
 
-def return_correlation(panel: DataFrame, universe: DataFrame) -> DataFrame:
+def return_correlation(panel: DataFrame, universe: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Pearson correlation of returns for each ordered pair of universe tickers.
 
     ``universe`` is a one-column DataFrame of tickers (a watchlist, a list or
     a sector's members). Correlation is over the dates both have a return;
     NULL with fewer than two such dates or a constant side.
+
+    Tickers are cut into blocks, and each pair of blocks is one task-sized
+    group: its rows are bounded by two blocks of tickers times the calendar,
+    whatever the universe's size.
     """
-    members = universe.select("ticker").distinct()
-    rets = panel.join(members, "ticker", "left_semi").select("ticker", "date", _ret().alias("x"))
-    present = panel.join(members, "ticker", "left_semi").select("ticker").distinct()
-    n = present.count()
-    if n <= MATRIX_PAIR_LIMIT:
-        tickers = sorted(r["ticker"] for r in present.collect())
-        upper = _pairs_by_matrix(rets.filter(F.col("x").isNotNull()), tickers)
-        return upper
-    upper = _pairs_by_join(rets.filter(F.col("x").isNotNull()))
-    mirrored = upper.select(
-        F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"), "n_dates", "correlation"
-    )
-    return upper.unionByName(mirrored)
+    rets = panel.join(universe.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "date", _ret().alias("x"))
+    blocks = positions(rets.select("ticker").distinct(), [F.asc("ticker")], "n")
+    blocks = materialize(blocks.select("ticker", F.floor((F.col("n") - 1) / block).alias("own")), "ticker-blocks")
+    last = blocks.agg(F.max("own")).first()[0] or 0
+    rows = rets.join(blocks.withColumnRenamed("own", "side"), "ticker").withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    rows = rows.select("ticker", "date", "x", "side", F.least("side", "with").alias("own"), F.greatest("side", "with").alias("other"))
+
+    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
+        own, other = rows["own"].iloc[0], rows["other"].iloc[0]
+        left = rows[rows["side"] == own]
+        pairs = _block_correlations(left, left if own == other else rows[rows["side"] == other])
+        if own != other:
+            mirrored = pairs.rename(columns={"ticker_a": "ticker_b", "ticker_b": "ticker_a"})
+            pairs = pd.concat([pairs, mirrored[pairs.columns]])
+        return pairs[pairs["ticker_a"] != pairs["ticker_b"]]
+
+    out = rows.groupBy("own", "other").applyInPandas(correlate, "ticker_a string, ticker_b string, n_dates bigint, correlation double")
+    return out.withColumn("correlation", nan_to_null("correlation"))
 
 
 def concentration_pairs(correlations: DataFrame, sectors: DataFrame, k: int = 3) -> DataFrame:
@@ -347,7 +284,8 @@ def rank_by_metric(metric: DataFrame, descending: bool) -> DataFrame:
     """Positions 1, 2, ... by ``value``; NULLs last; equal values by ticker."""
     v = F.col("value")
     order = [v.desc_nulls_last() if descending else v.asc_nulls_last(), F.col("ticker").asc()]
-    return positions(metric.select("ticker", "value"), order, "position")
+    ordered = positions(metric.select("ticker", "value"), order, "position")
+    return ordered.withColumn("position", F.col("position").cast("int"))
 
 
 def pivot_panel(panel: DataFrame, tickers: list[str], value: str = "adj_close") -> DataFrame:
@@ -440,7 +378,8 @@ def drawdown_episodes(panel: DataFrame, threshold: float = 0.2) -> DataFrame:
     )
     ordered = Window.partitionBy("ticker").orderBy("episode")
     with_recovery = per.withColumn("recovery_date", F.lead("peak_date").over(ordered))
-    deep = with_recovery.filter(F.col("depth") <= -threshold)
+    # A fall of exactly the threshold counts, whatever the rounding of the division.
+    deep = with_recovery.filter(F.col("depth") <= -threshold + 1e-12)
     return deep.select(
         "ticker",
         "peak_date",

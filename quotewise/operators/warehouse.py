@@ -63,7 +63,7 @@ def attach_surrogate_keys(panel: DataFrame, dim_ticker: DataFrame) -> tuple[Data
     Rows whose ticker is not in the dimension are dropped, not failed; the
     second frame reports them.
     """
-    dim = F.broadcast(dim_ticker.select("ticker", "ticker_key"))
+    dim = dim_ticker.select("ticker", "ticker_key")
     keyed = panel.join(dim, "ticker").select(
         date_key("date").alias("date_key"), "ticker_key", *PANEL_PRICES, "volume", "daily_return"
     )
@@ -97,8 +97,8 @@ def flag_trading_days(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def vw_prices(fact: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame) -> DataFrame:
-    d = F.broadcast(dim_date.select("date_key", "full_date", "year", "month_name", "quarter"))
-    t = F.broadcast(dim_ticker.select("ticker_key", "ticker", "company_name", "sector"))
+    d = dim_date.select("date_key", "full_date", "year", "month_name", "quarter")
+    t = dim_ticker.select("ticker_key", "ticker", "company_name", "sector")
     joined = fact.join(d, "date_key").join(t, "ticker_key")
     return joined.select(
         "full_date",
@@ -133,8 +133,8 @@ def vw_price_analytics(prices_view: DataFrame, window: int = 30) -> DataFrame:
 
 
 def vw_forecasts(forecasts: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame) -> DataFrame:
-    d = F.broadcast(dim_date.select("date_key", "full_date"))
-    t = F.broadcast(dim_ticker.select("ticker_key", "ticker"))
+    d = dim_date.select("date_key", "full_date")
+    t = dim_ticker.select("ticker_key", "ticker")
     joined = forecasts.join(d, "date_key").join(t, "ticker_key")
     return joined.select(
         "full_date", "ticker", "model_name", "forecast_value", "lower_bound", "upper_bound", "run_date"
@@ -170,8 +170,8 @@ def check_constraints(candidates_ticker: DataFrame, candidates_forecast: DataFra
         ).alias("not_null"),
         _too_long("model_name", MODEL_NAME_MAX).alias("model_name_length"),
     )
-    dates = F.broadcast(dim_date.select("date_key").distinct())
-    keys = F.broadcast(ticker_keys.select(F.col("ticker_key").cast("int")).distinct())
+    dates = dim_date.select("date_key").distinct()
+    keys = ticker_keys.select(F.col("ticker_key").cast("int")).distinct()
     bad_date = f.filter(F.col("date_key").isNotNull()).join(dates, "date_key", "left_anti").agg(F.count(F.lit(1)).alias("v"))
     bad_ticker = f.filter(F.col("ticker_key").isNotNull()).join(keys, "ticker_key", "left_anti").agg(F.count(F.lit(1)).alias("v"))
 
@@ -205,6 +205,20 @@ def check_constraints(candidates_ticker: DataFrame, candidates_forecast: DataFra
     return out
 
 
+def dimension_violations(dim_ticker: DataFrame) -> DataFrame:
+    """Key, not-null and length violations of ticker-dimension rows, by rule."""
+    rules = dim_ticker.agg(
+        (F.count(F.lit(1)) - F.count_distinct("ticker_key")).alias("ticker_key"),
+        (F.count("ticker") - F.count_distinct("ticker")).alias("ticker_unique"),
+        F.count_if(F.col("ticker").isNull()).alias("ticker_not_null"),
+        _too_long("ticker", TICKER_MAX).alias("ticker_length"),
+        _too_long("company_name", COMPANY_NAME_MAX).alias("company_name_length"),
+        _too_long("sector", SECTOR_MAX).alias("sector_length"),
+        _too_long("industry", INDUSTRY_MAX).alias("industry_length"),
+    )
+    return rules.unpivot([], rules.columns, "rule", "v")
+
+
 def fact_violations(fact: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame) -> DataFrame:
     """Key, not-null and reference violations of price-fact rows, by rule."""
     per_key = fact.groupBy("date_key", "ticker_key").agg(F.count(F.lit(1)).alias("_c"))
@@ -212,8 +226,8 @@ def fact_violations(fact: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame)
     nulls = fact.agg(
         F.count_if(F.col("date_key").isNull() | F.col("ticker_key").isNull() | F.col("adj_close").isNull()).alias("v")
     ).select(F.lit("not_null").alias("rule"), "v")
-    dates = F.broadcast(dim_date.select("date_key"))
-    keys = F.broadcast(dim_ticker.select("ticker_key"))
+    dates = dim_date.select("date_key")
+    keys = dim_ticker.select("ticker_key")
     bad_date = fact.join(dates, "date_key", "left_anti").agg(F.count(F.lit(1)).alias("v")).select(F.lit("date_key_reference").alias("rule"), "v")
     bad_key = fact.join(keys, "ticker_key", "left_anti").agg(F.count(F.lit(1)).alias("v")).select(F.lit("ticker_key_reference").alias("rule"), "v")
     return dup.unionByName(nulls).unionByName(bad_date).unionByName(bad_key)

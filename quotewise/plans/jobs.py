@@ -168,10 +168,41 @@ def seed_dim_ticker(spark: SparkSession, base_dir: str, current: DataFrame | Non
     return rows
 
 
+def _stop_on(violations: DataFrame, table: str) -> None:
+    """Raise GateFailure when a (rule, v) report has violations."""
+    broken = [r["rule"] for r in violations.collect() if r["v"]]
+    if broken:
+        raise GateFailure(f"{table} not published; violated rules: " + ", ".join(broken))
+
+
+def publish_dim_ticker(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the ticker dimension from the watchlist when it is still empty; returns the published rows."""
+    return _dim_ticker(spark, Warehouse.resolve(spark, warehouse_root), base_dir)
+
+
+def scan_warehouse_table(
+    spark: SparkSession,
+    base_dir: str,
+    warehouse_root: str | None = None,
+    area: str = "dim_ticker",
+    name: str = "dim_ticker",
+    columns: tuple[str, ...] = ("ticker_key", "ticker"),
+) -> DataFrame:
+    """Chosen columns of a published warehouse table; the ticker dimension is seeded first when missing."""
+    wh = Warehouse.resolve(spark, warehouse_root)
+    if name == "dim_ticker":
+        _dim_ticker(spark, wh, base_dir)
+    rows = read_warehouse_table(spark, wh.root, area, name)
+    if rows is None:
+        raise ValueError(f"the warehouse has no published table {name!r}")
+    return rows.select(*columns)
+
+
 def _dim_ticker(spark: SparkSession, wh: Warehouse, base_dir: str) -> DataFrame:
     current = wh.dim_ticker.read(spark, "dim_ticker")
     rows, write = warehouse.seed_dim_ticker(current, inputs.watchlist(spark, base_dir))
     if write:
+        _stop_on(warehouse.dimension_violations(rows), "ticker dimension")
         wh.dim_ticker.publish(spark, {"dim_ticker": rows})
         return wh.dim_ticker.read(spark, "dim_ticker")
     return rows
@@ -199,9 +230,7 @@ def load_star_schema(
     flagged = warehouse.flag_trading_days(dim_date, written)
     flagged.write.mode("errorifexists").parquet(f"{staged[2]}/dim_date")
     bad = warehouse.fact_violations(written, spark.read.parquet(f"{staged[2]}/dim_date"), dim_ticker)
-    broken = [r["rule"] for r in bad.collect() if r["v"]]
-    if broken:
-        raise GateFailure("price fact not published; violated rules: " + ", ".join(broken))
+    _stop_on(bad, "price fact")
     wh.star.commit(spark, staged)
     return written
 
@@ -212,20 +241,29 @@ def refresh_warehouse(
     """Land the new download, clean and gate the newest snapshot, reload the star schema.
 
     A stage that fails stops the chain; published tables keep their state
-    (the landed snapshot stays). A rerun resumes at the first unfinished
-    stage: a snapshot already landed for ``run_date`` and a panel already
-    published from it are reused, and the star schema is reloaded from them,
-    which gives the same tables.
+    (the landed snapshot stays). The refresh log notes which landed snapshot
+    each panel was cleaned from and which was loaded. A rerun after a stop
+    resumes at the first unfinished stage; a rerun after a finished run lands
+    the download again, so changed prices always reach the fact.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
-    if wh.raw.versions.latest(spark, key=run_date.isoformat()) is None:
+    steps = VersionedTables(f"{wh.root}/refreshes")
+    done = steps.heads(spark)
+    day = run_date.isoformat()
+    landed = wh.raw.versions.latest(spark, key=day)
+    if landed is None or done.get(f"loaded {day}", (0, ""))[1] == landed[1]:
         extract_raw_snapshot(spark, base_dir, run_date, warehouse_root=wh.root)
-    raw = wh.raw.read(spark, inputs.raw_quotes(spark, base_dir))
-    newest = cleaning.latest_snapshot_date(raw)
-    panel = published_panel(spark, wh.root, newest)
-    if panel is None:
+        landed = wh.raw.versions.latest(spark, key=day)
+    cleaned = f"panel {landed[1]}"
+    if cleaned in done:
+        panel = spark.read.schema(tables.PANEL).parquet(done[cleaned][1])
+    else:
+        raw = wh.raw.read(spark, inputs.raw_quotes(spark, base_dir))
         panel = clean_latest_snapshot(spark, base_dir, wh.root, raw=raw)
-    return load_star_schema(spark, base_dir, wh.root, panel=panel)
+        steps.commit(spark, (len(done) + 1, cleaned, f"{wh.panel.newest(spark)[2]}/panel"))
+    fact = load_star_schema(spark, base_dir, wh.root, panel=panel)
+    steps.commit(spark, (len(done) + 2, f"loaded {day}", landed[1]))
+    return fact
 
 
 def attach_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,7 +356,7 @@ def replace_naive_forecasts(
     last = panel.groupBy("ticker").agg(F.max_by("adj_close", "date").alias("last_price"), F.max("date").alias("last_date"))
     days = calendars.future_business_days(last.select("ticker", "last_date"), horizon)
     keys = inputs.watchlist(spark, base_dir).select("ticker", F.col("list_position").cast("int").alias("ticker_key"))
-    rows = days.join(last, "ticker").join(F.broadcast(keys), "ticker").select(
+    rows = days.join(last, "ticker").join(keys, "ticker").select(
         "ticker_key",
         "step",
         date_key("date").alias("date_key"),
@@ -351,7 +389,7 @@ def forecast_arima_job(
     paths = modeling.price_bounds(modeling.forecast_paths(series, horizon))
     days = calendars.future_business_days(calendars.last_dates(series), horizon)
     keys = inputs.watchlist(spark, base_dir).select("ticker", F.col("list_position").cast("int").alias("ticker_key"))
-    rows = paths.join(days, ["ticker", "step"]).join(F.broadcast(keys), "ticker").select(
+    rows = paths.join(days, ["ticker", "step"]).join(keys, "ticker").select(
         "ticker_key",
         "step",
         date_key("date").alias("date_key"),
@@ -486,16 +524,28 @@ def latest_export(spark: SparkSession, name: str, warehouse_root: str) -> str:
     return f"{head[1]}/{name}"
 
 
-def export_table(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Export the clean panel (universe 'all') in ticker and date order and read it back.
+EXPORTS = {
+    "clean_prices": lambda spark, base_dir, root: inputs.clean_prices(spark, base_dir).orderBy("ticker", "date"),
+    "feature_table": lambda spark, base_dir, root: build_feature_table(spark, base_dir, root).orderBy("ticker", "date"),
+    "backtest": lambda spark, base_dir, root: backtest_arima_job(spark, base_dir, root).orderBy("ticker", "fold"),
+}
+
+
+def export_table(
+    spark: SparkSession, base_dir: str, warehouse_root: str | None = None, table: str = "clean_prices", folder: str | None = None
+) -> DataFrame:
+    """Export a table of ``EXPORTS`` as CSV and read it back with its schema.
 
-    The order is a range-partitioned sort, so the files come out in order
+    ``folder`` takes the exports (default: the warehouse's export area). The
+    order is a range-partitioned sort, so the files come out in order
     without funnelling rows through one task.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
-    ordered = inputs.clean_prices(spark, base_dir).orderBy("ticker", "date")
-    folder = export_csv(spark, ordered, "clean_prices", wh.root)
-    return read_prices_csv(spark, folder)
+    rows = EXPORTS[table](spark, base_dir, wh.root)
+    target = VersionedTables(folder) if folder else wh.exports
+    staged = target.stage(spark, {table: rows}, key=table, fmt="csv", options=CSV_OPTIONS)
+    target.commit(spark, staged)
+    return read_prices_csv(spark, f"{staged[2]}/{table}", rows.schema)
 
 
 def scan_prices_csv(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -132,17 +132,37 @@ def test_panel_schema_is_declared(spark):
     assert panel(spark, "A", [1.0]).schema == PANEL
 
 
-def test_refresh_resumes_and_reruns_identically(spark):
+def test_refresh_resumes_after_a_stop_and_serves_changed_prices(spark, tmp_path):
+    import os
+
     from conftest import data_dir
 
-    base = data_dir("sf0.001")
-    wh = fresh_dir(spark, "test-refresh")
-    first = sorted(jobs.refresh_warehouse(spark, base, warehouse_root=wh).collect())
-    landed = jobs.Warehouse(wh).raw.versions.commits(spark).count()
-    panels = jobs.Warehouse(wh).panel.commits(spark).count()
-    second = sorted(jobs.refresh_warehouse(spark, base, warehouse_root=wh).collect())
-    assert first == second
-    assert jobs.Warehouse(wh).raw.versions.commits(spark).count() == landed
-    assert jobs.Warehouse(wh).panel.commits(spark).count() == panels
-    flags = jobs.Warehouse(wh).star.read(spark, "dim_date").filter("is_trading_day").count()
-    assert flags > 0
+    source = data_dir("sf0.001")
+    base = tmp_path / "landed"
+    base.mkdir()
+    for name in os.listdir(source):
+        if name != "wide_quotes.parquet":
+            os.symlink(os.path.join(source, name), base / name)
+    wide = spark.read.parquet(f"{source}/wide_quotes.parquet")
+    wide.write.parquet(str(base / "wide_quotes.parquet"))
+    root = fresh_dir(spark, "test-refresh")
+    landed = lambda: jobs.Warehouse(root).raw.versions.commits(spark).count()
+
+    jobs.extract_raw_snapshot(spark, str(base), jobs.DEFAULT_RUN_DATE, warehouse_root=root)  # a run that stopped here
+    first = sorted(jobs.refresh_warehouse(spark, str(base), warehouse_root=root).collect())
+    assert landed() == 1
+    assert sorted(jobs.refresh_warehouse(spark, str(base), warehouse_root=root).collect()) == first
+    assert landed() == 2
+    assert jobs.Warehouse(root).star.read(spark, "dim_date").filter("is_trading_day").count() > 0
+
+    doubled = [F.col(c).withField("`Adj Close`", F.col(c)["Adj Close"] * 2).alias(c) if c != "Date" else F.col(c) for c in wide.columns]
+    wide.select(doubled).write.mode("overwrite").parquet(str(base / "wide_quotes.parquet"))
+    after = {(r.date_key, r.ticker_key): r.adj_close for r in jobs.refresh_warehouse(spark, str(base), warehouse_root=root).collect()}
+    assert all(abs(float(after[r.date_key, r.ticker_key]) - 2 * float(r.adj_close)) < 0.001 for r in first)
+
+
+def test_dimension_rules_stop_a_load(spark):
+    rows = [(1, "A", "x" * 200, "s", None), (1, "A", "ok", "s", None)]
+    dim = spark.createDataFrame(rows, "ticker_key int, ticker string, company_name string, sector string, industry string")
+    broken = {r.rule for r in warehouse.dimension_violations(dim).collect() if r.v}
+    assert broken == {"ticker_key", "ticker_unique", "company_name_length"}

@@ -141,3 +141,34 @@ def test_pair_correlation_matches_numpy_when_dates_straddle_batches(spark):
             both = frame[[a, b]].dropna()
             assert got[(a, b)]["n_dates"] == len(both)
             assert got[(a, b)]["correlation"] == pytest.approx(np.corrcoef(both[a], both[b])[0, 1], abs=1e-12)
+
+
+def test_pair_correlation_spans_blocks_and_keeps_pairs_without_shared_dates(spark):
+    up, down = [1.0, 2.0, 3.0, 5.0, 4.0], [9.0, 8.0, 9.5, 7.0, 7.5]
+    p = panel(spark, "A", up).union(panel(spark, "B", down)).union(panel(spark, "C", up, start="2025-01-01")).union(panel(spark, "D", [1.0]))
+    universe = spark.createDataFrame([(t,) for t in "ABCD"], "ticker string")
+    results = [
+        {(r.ticker_a, r.ticker_b): (r.n_dates, r.correlation) for r in risk.return_correlation(p, universe, block=k).collect()}
+        for k in (1, 3, 256)
+    ]
+    assert results[0].keys() == results[1].keys() == results[2].keys() == {(a, b) for a in "ABCD" for b in "ABCD" if a != b}
+    assert results[2]["A", "C"] == results[0]["C", "A"] == results[1]["D", "A"] == (0, None)
+    assert results[0]["A", "B"] == pytest.approx(results[2]["A", "B"])
+
+
+def test_drawdown_of_exactly_the_threshold_counts(spark):
+    found = risk.drawdown_episodes(panel(spark, "A", [100.0, 80.0, 101.0])).collect()
+    assert [r.max_drawdown_pct for r in found] == [-20.0]
+
+
+def test_positions_do_not_depend_on_exchange_reuse(spark):
+    from quotewise.functions.ranking import positions
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        frame = spark.range(50_000).selectExpr("id * 7919 % 50021 as v")
+        wrong = positions(frame, [frame.v.asc()], "n", num_partitions=13)
+        order = sorted(r.v for r in frame.collect())
+        assert [r.n for r in sorted(wrong.collect())] == list(range(1, len(order) + 1))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
