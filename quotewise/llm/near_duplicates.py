@@ -35,7 +35,7 @@ THRESHOLD_PERCENT = 75
 #: A pair at the threshold shares no band with probability (1 - 0.75**6)**50, about 6e-5.
 BANDS, BAND_ROWS = 50, 6
 #: Signature entries compared by the Bayesian test, one byte each, and the entries per batch.
-SKETCH, SKETCH_BATCH = 128, 32
+SKETCH, SKETCH_BATCH = 300, 50
 #: Pairs are dropped when their similarity reaches the threshold with less than this probability.
 MISS_PROBABILITY = 1e-6
 #: Rounds that compare documents with hubs only, and the bands that each of them looks at.
