@@ -602,7 +602,7 @@ l AS (
   FROM f WINDOW w AS (PARTITION BY ticker, quote_date ORDER BY snapshot_date)
 )
 SELECT *, CASE WHEN previous_adj_close > 0 THEN (adj_close / previous_adj_close - 1) * 100 END AS change_pct
-FROM l WHERE previous_snapshot IS NOT NULL AND adj_close IS DISTINCT FROM previous_adj_close
+FROM l WHERE previous_snapshot IS NOT NULL AND adj_close <> previous_adj_close
 """
 
 
