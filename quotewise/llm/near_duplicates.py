@@ -8,9 +8,12 @@ confirmed on their full sets. The confirmed links' connected components are
 the duplicate groups.
 
 Large groups of near copies are never expanded into all pairs. Every document
-of a bucket is first compared with one hub of that bucket; documents that end
-up in one component need no further comparison. What is still apart after
-these rounds is compared in full, so no link between components is lost.
+of a bucket is first compared with one hub, the document that shares buckets
+with the most others and so tends to be the text the rest were copied from.
+Documents that end up in one component need no further comparison. Between
+components, a pair is compared only if it can reach the threshold at all: the
+shingles that a document shares with no other one bound its similarity to
+every partner. This bound is exact, so no link between components is lost.
 
 Defined cases: texts without words have an empty set and are linked with
 nothing; rows without an id get no component and are kept; repeated rows of
@@ -38,8 +41,8 @@ BANDS, BAND_ROWS = 50, 6
 SKETCH, SKETCH_BATCH = 300, 50
 #: Pairs are dropped when their similarity reaches the threshold with less than this probability.
 MISS_PROBABILITY = 1e-6
-#: Rounds that compare documents with hubs only, and the bands that each of them looks at.
-HUB_ROUNDS, HUB_BANDS = 3, 4
+#: Bands of the first round that compares documents with hubs only; the second round takes all.
+HUB_BANDS = 12
 #: Id lists up to this many rows are broadcast; longer ones are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -73,6 +76,10 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray
     return out
 
 
+def _set_id(shingles: np.ndarray) -> bytes:
+    return np.array([shingles.sum(), mix(shingles).sum()], dtype=np.uint64).tobytes()
+
+
 def _minima(shingles: np.ndarray) -> np.ndarray:
     low = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(shingles), _BLOCK):
@@ -91,7 +98,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 if len(s) == 0:
                     sets.append(None), bands.append(None), sketches.append(None)
                     continue
-                sets.append(np.array([s.sum(), mix(s).sum()], dtype=np.uint64).tobytes())
+                sets.append(_set_id(s))
                 low = mix(_minima(s))
                 bands.append(mix((low.reshape(BANDS, BAND_ROWS) * factor).sum(axis=1) + number).view(np.int64))
                 sketches.append((low[:SKETCH] & np.uint64(255)).astype(np.uint8).tobytes())
@@ -183,31 +190,86 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed_batches, "a long, b long")
 
 
-def _members(signed: DataFrame, stars: DataFrame, bands: str) -> DataFrame:
-    """(key, doc_id, component) of every document in the given bands."""
-    placed = signed.join(stars, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    return placed.select("doc_id", "component", F.explode(F.expr(bands)).alias("key"))
+def popularity(banded: DataFrame) -> DataFrame:
+    """doc_id and the summed sizes of its buckets, for documents in buckets of three or more."""
+    placed = banded.select("doc_id", F.explode(F.slice("bands", 1, HUB_BANDS)).alias("key"))
+    sizes = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 2")
+    return placed.join(sizes, "key").groupBy("doc_id").agg(F.sum("size").alias("popularity"))
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Each document with the hub of its bucket, unless both are in one component."""
+def _members(banded: DataFrame, popular: DataFrame, stars: DataFrame, bands: int) -> DataFrame:
+    """(key, doc_id, component, popularity) of every document in its first ``bands`` bands."""
+    placed = banded.join(popular, "doc_id", "left").join(stars, "doc_id", "left")
+    return placed.select(
+        "doc_id",
+        F.coalesce("component", "doc_id").alias("component"),
+        F.coalesce("popularity", F.lit(0)).alias("popularity"),
+        F.explode(F.slice("bands", 1, bands)).alias("key"),
+    )
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """The most popular document of each bucket that holds several components."""
     hubs = members.groupBy("key").agg(
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "key")).alias("hub"),
+        F.max(F.struct("popularity", "doc_id", "component")).alias("hub"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
-    hubs = hubs.filter("low < high").select(F.col("key").alias("of"), F.col("hub.doc_id").alias("other"), F.col("hub.component").alias("there"))
-    apart = (F.col("key") == F.col("of")) & (F.col("component") != F.col("there"))
-    return members.join(hubs, apart).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    return hubs.filter("low < high").select("key", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component"))
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each document b with the hub a of its bucket, unless both are in one component."""
+    apart = members.join(_hubs(members), "key").filter("component <> hub_component")
+    return apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in byte_slices(whole, "text", 1 << 20):
+            sets = shingle_sets(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array([_set_id(s) for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "set_id", "shingles"],
+            )
+
+
+def shared_sizes(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id, its set size, and how many of its shingles occur in another row of ``texts``.
+
+    ``sets`` holds doc_id, set_id and n_shingles. An id with several sets gets
+    the smallest size and the largest shared count, which keeps bounds safe.
+    """
+    held = texts.mapInArrow(_shingle_batches, "doc_id long, set_id binary, shingles array<bigint>").select(
+        "doc_id", F.xxhash64("set_id").alias("set"), F.explode("shingles").alias("shingle")
+    )
+    once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("set").alias("set"))
+    alone = once.filter("n = 1").groupBy("doc_id", "set").agg(F.count(F.lit(1)).alias("alone"))
+    counted = sets.withColumn("set", F.xxhash64("set_id")).join(alone, ["doc_id", "set"], "left")
+    shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    return counted.groupBy("doc_id").agg(F.min("n_shingles").alias("size"), F.max(shared).alias("shared"))
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Every pair of a bucket whose documents are in different components."""
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = materialize(members.join(mixed.select("key"), "key", "left_semi"), "near-apart")
-    other = rest.select(F.col("key").alias("of"), F.col("doc_id").alias("other"), F.col("component").alias("there"))
-    apart = (F.col("key") == F.col("of")) & (F.col("component") != F.col("there")) & (F.col("doc_id") < F.col("other"))
-    return rest.join(other, apart).select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct()
+def _pairs_between_components(members: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of a bucket in different components whose shared shingles allow a link."""
+    mixed = materialize(members.join(_hubs(members), "key"), "near-apart")
+    ids = mixed.select("doc_id").distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+    sizes = shared_sizes(texts, sets.join(ids, "doc_id", "left_semi"))
+    open_ids = sizes.filter(f"100 * shared >= {THRESHOLD_PERCENT} * size")
+    rest = materialize(mixed.join(open_ids, "doc_id"), "near-open")
+    # One side of a pair is outside the hub's component, so that component is never joined with itself.
+    outside = rest.filter("component <> hub_component").select(
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "shared"))
+    )
+    overlap = F.least("shared", "other_shared")
+    possible = 100 * overlap >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size") - overlap)
+    pairs = rest.join(outside, "key").filter((F.col("component") != F.col("other_component")) & possible)
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -219,16 +281,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one_each = with_id.join(leaders, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id", "set_id"])
     sketches = one_each.select("doc_id", "sketch")
     banded = one_each.select("doc_id", "bands")
+    popular = materialize(popularity(banded), "near-popularity")
 
     stars = docs.sparkSession.createDataFrame([], "doc_id long, component long")
-    for part in range(HUB_ROUNDS):
-        members = _members(banded, stars, f"slice(bands, {1 + part * HUB_BANDS}, {HUB_BANDS})")
-        likely = likely_pairs(_hub_pairs(members), sketches)
-        # The larger id of a pair is confirmed with its likeliest partner only; later rounds see to the rest.
+    for bands in (HUB_BANDS, BANDS):
+        likely = likely_pairs(_hub_pairs(_members(banded, popular, stars, bands)), sketches)
+        # A document is confirmed with its likeliest hub only; later steps see to the rest.
         nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a"))
         stars = connected_components(confirmed_pairs(nearest, docs), stars)
-    pairs = likely_pairs(_all_pairs(_members(banded, stars, "bands")), sketches)
-    stars = connected_components(confirmed_pairs(pairs, docs), stars)
+    pairs = _pairs_between_components(_members(banded, popular, stars, BANDS), docs, one_each.select("doc_id", "set_id", "n_shingles"))
+    stars = connected_components(confirmed_pairs(likely_pairs(pairs, sketches), docs), stars)
 
     grouped = classes.join(stars.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
         "set_id", F.coalesce("component", "leader").alias("component")
