@@ -1,12 +1,13 @@
 """Token counts of whole texts under a public tokenizer file.
 
 Texts are encoded in Arrow batches cut by bytes, and only the lengths leave
-the Python worker. A long text is split where no token can cross: before a
-single space that follows another character. SentencePiece puts such a space
+the Python worker. A long text is split where no token can cross: at a single
+space between letters or digits. SentencePiece puts such a space
 back in front of every text, so the split drops it.
 
 Defined cases: a missing text counts as empty, with no tokens; texts are
-never truncated, and special strings inside them are ordinary text.
+never truncated, and special strings inside them are read as the tokenizer's
+library reads them by default.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     pieces, start = [], 0
     while len(text) - start > size:
         cut = text.find(" ", start + size)
-        while cut > 0 and text[cut - 1] in (" ", SPACE_MARK):
+        while cut > 0 and not (text[cut - 1].isalnum() and text[cut + 1 : cut + 2].isalnum()):
             cut = text.find(" ", cut + 1)
-        if cut < 0 or cut + 1 == len(text):
+        if cut < 0:
             break
         pieces.append(text[start:cut])
         start = cut + 1
@@ -62,7 +63,6 @@ def _tokenizers_lengths(path: str) -> Callable[[list[str]], list[int]]:
     model = tokenizers.Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    model.encode_special_tokens = True
     return lambda texts: [len(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
