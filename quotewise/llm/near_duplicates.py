@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,9 @@ HUB_BANDS = 12
 #: Id lists up to this many rows are broadcast; longer ones are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
+#: Pairs that one task confirms, until there are so many tasks that each takes more.
+PAIRS_PER_TASK, MOST_TASKS = 5_000, 10_000
+
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)[:, None]
 _MULTIPLY = (_rng.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
@@ -168,12 +172,19 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely_batches, "a long, b long, matches long")
 
 
+def _repeated_sets(column: pa.Array) -> list[np.ndarray]:
+    """Each text's shingle set, computed once per distinct text."""
+    coded = pc.fill_null(column, "").dictionary_encode()
+    sets = shingle_sets(coded.dictionary)
+    return [sets[k] for k in coded.indices.to_pylist()]
+
+
 def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for half in byte_slices(whole, "text_a", 1 << 20):
             for batch in byte_slices(half, "text_b", 1 << 20):
                 keep = []
-                for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
+                for x, y in zip(_repeated_sets(batch.column("text_a")), _repeated_sets(batch.column("text_b"))):
                     shared = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(100 * shared >= THRESHOLD_PERCENT * (len(x) + len(y) - shared))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -183,8 +194,11 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     pairs = materialize(pairs.select("a", "b"), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if pairs.count() * 2 <= BROADCAST_IDS:
+    n = pairs.count()
+    if n * 2 <= BROADCAST_IDS:
         ids = F.broadcast(ids)
+    # Pairs are few bytes but much work: spread them by number, not by size.
+    pairs = pairs.repartition(min(MOST_TASKS, 1 + n // PAIRS_PER_TASK), "a", "b")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed_batches, "a long, b long")
