@@ -3,26 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def ema_path(x: np.ndarray, span: float) -> np.ndarray:
     """e1 = first non-missing x; e_t = a x_t + (1 - a) e_(t-1), a = 2 / (span + 1).
 
     Missing inputs give a missing output and are passed over by the recursion.
-    The update is written as e + a (x - e), the same value, which keeps a
-    constant series exactly constant.
+    A constant series stays exactly constant.
     """
-    a = 2.0 / (span + 1.0)
-    out = np.full(len(x), np.nan)
-    have = False
-    e = 0.0
-    for i, v in enumerate(np.asarray(x, dtype="float64")):
-        if v != v:
-            continue
-        e = v if not have else e + a * (v - e)
-        have = True
-        out[i] = e
-    return out
+    values = pd.Series(np.asarray(x, dtype="float64"))
+    return values.ewm(span=span, adjust=False, ignore_na=True).mean().where(values.notna()).to_numpy()
 
 
 def macd_paths(price: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):

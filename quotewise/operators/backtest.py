@@ -70,37 +70,29 @@ def walk_forward_folds(
 def test_rows(grid: DataFrame, horizon: int = HORIZON, folds: int = FOLDS, step: int = FOLD_STEP, min_train: int = MIN_TRAIN) -> DataFrame:
     """Each fold's test rows with the last training price beside the actual price.
 
-    A row at number rn belongs to fold i when 1 <= rn - cut_i <= horizon, so
-    each row is matched to its folds by arithmetic on an explode of at most
-    ``folds`` candidates; the cutoff price comes from an equi-join on
-    (ticker, cut), which touches one row per fold.
+    A row's folds follow from its distance to the end of the series, so rows
+    outside every fold go before anything is copied. The cutoff row travels
+    with its test rows and gives them its price and date.
     """
-    num = numbered_series(grid)
-    cand = num.select(
-        "ticker",
-        "date",
-        "rn",
-        "n",
-        "adj_close",
-        F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"),
-    )
-    cut = F.col("n") - horizon - step * F.col("fold")
-    k = F.col("rn") - cut
-    inside = cand.filter((k >= 1) & (k <= horizon) & (cut >= min_train)).withColumn("step", k.cast("int")).withColumn(
-        "cut", cut.cast("int")
+    after = F.col("n") - F.col("rn")
+    first = F.greatest(F.ceil((after - horizon) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor(after / step), F.lit(folds - 1)).cast("int")
+    inside = numbered_series(grid).withColumn("_first", first).withColumn("_last", last).filter("_first <= _last")
+    placed = inside.withColumn("fold", F.explode(F.sequence("_first", "_last"))).withColumn(
+        "cut", (F.col("n") - horizon - step * F.col("fold")).cast("int")
     )
-    cut_price = num.select("ticker", F.col("rn").alias("cut"), F.col("adj_close").alias("forecast"), F.col("date").alias("cutoff_date"))
-    joined = inside.join(cut_price, ["ticker", "cut"])
-    return joined.select(
+    fold = Window.partitionBy("ticker", "fold").orderBy("rn")
+    rows = placed.filter(F.col("cut") >= max(min_train, 1)).select(
         "ticker",
-        F.col("fold").cast("int"),
+        "fold",
         "cut",
-        "cutoff_date",
-        "step",
+        F.first("date").over(fold).alias("cutoff_date"),
+        (F.col("rn") - F.col("cut")).cast("int").alias("step"),
         "date",
         F.col("adj_close").alias("actual"),
-        "forecast",
+        F.first("adj_close").over(fold).alias("forecast"),
     )
+    return rows.filter("step > 0")
 
 
 def naive_forecast(grid: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from quotewise.functions.columns import date_key, is_weekday, series_window, to_
 
 DIM_DATE_START = "2018-01-01"
 DIM_DATE_END = "2027-12-31"
+
+
 def build_dim_date(spark: SparkSession, start: str | dt.date = DIM_DATE_START, end: str | dt.date = DIM_DATE_END) -> DataFrame:
     """One row per calendar day, both ends included.
 
@@ -43,19 +45,18 @@ def resample_business_days(panel: DataFrame) -> DataFrame:
     """Every weekday between each ticker's first and last weekday row, filled forward.
 
     Weekend rows are dropped first. A weekday without a panel row takes the
-    latest earlier weekday value and is marked ``filled``.
+    latest earlier weekday value and is marked ``filled``: each row is
+    repeated up to the day before the next one, so nothing is joined.
     """
-    weekdays = panel.filter(is_weekday("date")).select("ticker", "date", "adj_close")
-    span = weekdays.groupBy("ticker").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    grid = span.select("ticker", F.explode(F.sequence("lo", "hi")).alias("date")).filter(is_weekday("date"))
-    joined = grid.join(weekdays.withColumn("_seen", F.lit(True)), ["ticker", "date"], "left")
-    filled = joined.select(
+    w = series_window()
+    weekdays = panel.filter(is_weekday("date")).select(
         "ticker",
-        "date",
-        F.last("adj_close", ignorenulls=True).over(to_date_so_far(series_window())).alias("adj_close"),
-        F.col("_seen").isNull().alias("filled"),
+        F.col("date").alias("_from"),
+        F.last("adj_close", ignorenulls=True).over(to_date_so_far(w)).alias("adj_close"),
+        F.greatest("date", F.date_sub(F.lead("date").over(w), 1)).alias("_to"),
     )
-    return filled
+    days = weekdays.select("ticker", "_from", "adj_close", F.explode(F.sequence("_from", "_to")).alias("date"))
+    return days.filter(is_weekday("date")).select("ticker", "date", "adj_close", (F.col("date") > F.col("_from")).alias("filled"))
 
 
 def future_business_days(last_dates: DataFrame, horizon: int = 30) -> DataFrame:

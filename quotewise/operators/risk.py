@@ -81,8 +81,8 @@ def return_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
     """Counts of each ticker's returns in equal-width bins from min to max.
 
     A value's bin follows the stated edges exactly: bin_lower <= x < bin_upper,
-    with the maximum in the last bin. One aggregate per ticker holds all bin
-    counts, so empty bins need no join.
+    with the maximum in the last bin. Rows are counted by bin; a map of the
+    filled bins per ticker then gives the empty ones their zero.
     """
     rets = panel.select("ticker", _ret().alias("x")).filter(F.col("x").isNotNull())
     whole = Window.partitionBy("ticker")
@@ -104,17 +104,15 @@ def return_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
 
     adjusted = F.when(x < lower(guess), guess - 1).when(x >= upper(guess), guess + 1).otherwise(guess)
     binned = edges.withColumn("bin", F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)))
-    counts = binned.groupBy("ticker", "lo", "hi", "w").agg(
-        F.array(*[F.count_if(F.col("bin") == b) for b in range(1, bins + 1)]).alias("counts")
-    )
-    exploded = counts.select("ticker", "lo", "w", F.posexplode("counts").alias("i", "count"))
-    b = (F.col("i") + 1).cast("int")
-    return exploded.select(
+    counts = binned.groupBy("ticker", "lo", "w", "bin").agg(F.count(F.lit(1)).alias("count"))
+    held = counts.groupBy("ticker", "lo", "w").agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("held"))
+    b = F.col("bin")
+    return held.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         "ticker",
-        b.alias("bin"),
+        "bin",
         lower(b).alias("bin_lower"),
         upper(b).alias("bin_upper"),
-        F.col("count").cast("long").alias("count"),
+        F.coalesce(F.try_element_at("held", b), F.lit(0)).cast("long").alias("count"),
     )
 
 
@@ -128,23 +126,16 @@ def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:
     The benchmark has at most one row per date, so adaptive execution can
     broadcast it and spare the panel a shuffle.
     """
-    rets = panel.select("ticker", "date", _ret().alias("x")).filter(F.col("x").isNotNull())
-    bench = rets.filter(F.col("ticker") == F.lit(benchmark)).select("date", F.col("x").alias("y"))
-    others = rets.filter(F.col("ticker") != F.lit(benchmark))
-    pairs = others.join(bench, "date")
-    stats = pairs.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_dates"),
+    rets = panel.select("ticker", "date", _ret().alias("x"))
+    bench = rets.filter((F.col("ticker") == F.lit(benchmark)) & F.col("x").isNotNull()).select("date", F.col("x").alias("y"))
+    others = rets.filter(F.col("ticker") != F.lit(benchmark)).join(bench, "date", "left")
+    stats = others.groupBy("ticker").agg(
+        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_dates"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
     )
-    all_tickers = panel.filter(F.col("ticker") != F.lit(benchmark)).select("ticker").distinct()
-    out = all_tickers.join(stats, "ticker", "left")
-    return out.select(
-        "ticker",
-        F.coalesce(F.col("n_dates"), F.lit(0)).cast("long").alias("n_dates"),
-        _corr(F.col("n_dates"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"),
-    )
+    return stats.select("ticker", "n_dates", _corr(F.col("n_dates"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
 
 
 def _block_correlations(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

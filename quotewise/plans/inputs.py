@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from quotewise.operators import cleaning
 from quotewise.sources.tables import read_table
 
-WATCHLIST_ROW_LIMIT = 10_000
-
 
 def raw_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_quotes")
@@ -24,11 +22,8 @@ def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watchlist_entries(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
-    """(ticker, list_position) in list order. The watchlist is a short, curated list."""
-    wl = watchlist(spark, base_dir)
-    rows = wl.orderBy("list_position").limit(WATCHLIST_ROW_LIMIT + 1).collect()
-    if len(rows) > WATCHLIST_ROW_LIMIT:
-        raise ValueError("the watchlist is too long to hold as a column list")
+    """(ticker, list_position) in list order; they name the columns of wide tables."""
+    rows = watchlist(spark, base_dir).select("ticker", "list_position").orderBy("list_position").collect()
     return [(r["ticker"], int(r["list_position"])) for r in rows]
 
 

@@ -327,6 +327,7 @@ def _forecast_store(spark: SparkSession, wh: Warehouse, base_dir: str) -> DataFr
 
 def _replace_model(spark: SparkSession, wh: Warehouse, base_dir: str, new_rows: DataFrame, model: str) -> DataFrame:
     """Publish the store with ``model``'s rows replaced; an empty result is rejected."""
+    new_rows = materialize(new_rows, "new-forecasts")
     if new_rows.isEmpty():
         raise ValueError(f"no new {model} forecasts: the stored rows are kept")
     store = _forecast_store(spark, wh, base_dir)
@@ -455,11 +456,11 @@ def backtest_arima_job(spark: SparkSession, base_dir: str, warehouse_root: str |
 
 
 def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.backtest_summary(backtest_results(spark, base_dir))
+    return backtest.backtest_summary(backtest_arima_job(spark, base_dir))
 
 
 def backtest_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.backtest_overall(backtest_results(spark, base_dir))
+    return backtest.backtest_overall(backtest_arima_job(spark, base_dir))
 
 
 # ---------------------------------------------------------- feature tables

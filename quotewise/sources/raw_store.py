@@ -19,8 +19,8 @@ from quotewise.sources.tables import PRICE_FIELDS, RAW_QUOTES
 from quotewise.sources.versioned import VersionedTables
 
 BAR_FIELDS = ("Open", "High", "Low", "Close", "Adj Close")
-# Room for this many watchlist positions inside one date's load sequence.
-POSITIONS_PER_DAY = 1 << 20
+# A date's load sequence has room for every watchlist position, which is an INT.
+POSITIONS_PER_DAY = 1 << 32
 
 
 def long_quotes_from_wide(
@@ -32,9 +32,6 @@ def long_quotes_from_wide(
     NaN becomes NULL, bars with all five prices missing are left out, and
     the load sequence follows the date, then the watchlist order.
     """
-    for _, pos in tickers:
-        if not 0 < pos < POSITIONS_PER_DAY:
-            raise ValueError(f"watchlist position {pos} is out of range")
     cells = F.array(
         *[
             F.struct(

@@ -81,24 +81,24 @@ def run_monitor(aggregated: DataFrame, sink: UpsertLog, checkpoint: str, availab
     return query
 
 
-def _unpack(struct_col: str) -> list[Column]:
-    return [F.col(f"{struct_col}.{c}").alias(c) for c in RAW_COLUMNS]
+def _picked(pick, keys: list[str], order: Column) -> list[Column]:
+    """Every column of the row that ``pick`` takes by ``order``: one plain aggregate per column."""
+    return [pick(c, order).alias(c) for c in RAW_COLUMNS if c not in keys]
 
 
 def first_landed_aggregate(stream: DataFrame) -> DataFrame:
     """Per (snapshot, date, ticker) the non-empty row with the smallest ingest_seq."""
     rows = non_empty(stream)
     keys = ["snapshot_date", "quote_date", "ticker"]
-    agg = rows.groupBy(*keys).agg(F.min_by(F.struct(*RAW_COLUMNS), "ingest_seq").alias("_row"))
-    return agg.select(*_unpack("_row"))
+    return rows.groupBy(*keys).agg(*_picked(F.min_by, keys, F.col("ingest_seq"))).select(*RAW_COLUMNS)
 
 
 def latest_bar_aggregate(stream: DataFrame) -> DataFrame:
     """Per (snapshot, ticker) the non-empty row with the newest date, ties to the smallest ingest_seq."""
     rows = non_empty(stream)
+    keys = ["snapshot_date", "ticker"]
     order = F.struct(F.col("quote_date"), -F.col("ingest_seq"))
-    agg = rows.groupBy("snapshot_date", "ticker").agg(F.max_by(F.struct(*RAW_COLUMNS), order).alias("_row"))
-    return agg.select(*_unpack("_row"))
+    return rows.groupBy(*keys).agg(*_picked(F.max_by, keys, order)).select(*RAW_COLUMNS)
 
 
 def coverage_aggregate(stream: DataFrame) -> DataFrame:
