@@ -11,9 +11,10 @@ Large groups of near copies are never expanded into all pairs. Every document
 of a bucket is first compared with one hub, the document that shares buckets
 with the most others and so tends to be the text the rest were copied from.
 Documents that end up in one component need no further comparison. Between
-components, a pair is compared only if it can reach the threshold at all: the
-shingles that a document shares with no other one bound its similarity to
-every partner. This bound is exact, so no link between components is lost.
+components, a pair is compared only if it can reach the threshold at all. Two
+bounds tell: shingles that a document shares with no other one, and bitmaps of
+the shingle sets, whose lone bits stand for shingles that the partner lacks.
+Both bounds are exact, so no link between components is lost.
 
 Defined cases: texts without words have an empty set and are linked with
 nothing; rows without an id get no component and are kept; repeated rows of
@@ -23,11 +24,13 @@ one id share its component; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm.components import connected_components
@@ -47,6 +50,9 @@ HUB_BANDS = 12
 #: Id lists up to this many rows are broadcast; longer ones are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
+#: 64-bit words of a shingle set's bitmap. Long texts fill it and are bounded less tightly.
+BITMAP_WORDS = 16
+
 #: Pairs that one task confirms, until there are so many tasks that each takes more.
 PAIRS_PER_TASK, MOST_TASKS = 5_000, 10_000
 
@@ -91,20 +97,28 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per shingle, at a place that its hash names."""
+    bits = np.zeros(64 * BITMAP_WORDS, dtype=bool)
+    bits[shingles % np.uint64(64 * BITMAP_WORDS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factor = powers(0xA0761D6478BD642F, BAND_ROWS)
     number = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
     for whole in batches:
         for batch in byte_slices(whole, "text"):
-            sizes, sets, bands, sketches = [], [], [], []
+            sizes, sets, bands, sketches, bitmaps = [], [], [], [], []
             for s in shingle_sets(batch.column("text")):
                 sizes.append(len(s))
                 if len(s) == 0:
-                    sets.append(None), bands.append(None), sketches.append(None)
+                    sets.append(None), bands.append(None), sketches.append(None), bitmaps.append(None)
                     continue
                 sets.append(_set_id(s))
                 low = mix(_minima(s))
                 bands.append(mix((low.reshape(BANDS, BAND_ROWS) * factor).sum(axis=1) + number).view(np.int64))
+                bitmaps.append(_bitmap(s))
                 sketches.append((low[:SKETCH] & np.uint64(255)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -113,16 +127,17 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     pa.array(sets, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(sketches, pa.binary()),
+                    pa.array(bitmaps, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_id", "bands", "sketch"],
+                names=["doc_id", "n_shingles", "set_id", "bands", "sketch", "bitmap"],
             )
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), band keys and the one-byte sketch."""
+    """doc_id, n_shingles, set_id (equal for equal sets), band keys, one-byte sketch and bitmap."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _signature_batches,
-        "doc_id long, n_shingles long, set_id binary, bands array<bigint>, sketch binary",
+        "doc_id long, n_shingles long, set_id binary, bands array<bigint>, sketch binary, bitmap array<bigint>",
     )
 
 
@@ -268,21 +283,37 @@ def shared_sizes(texts: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.groupBy("doc_id").agg(F.min("n_shingles").alias("size"), F.max(shared).alias("shared"))
 
 
+def _most_shared(a: str, b: str) -> Column:
+    """The most shingles that rows with the column prefixes ``a`` and ``b`` can have in common.
+
+    ``hidden`` counts a set's shingles beyond the bits that are set. Bits set
+    on one side only stand for at least one shingle each that the other lacks.
+    """
+    both = reduce(add, (F.bit_count(F.col(f"{a}bitmap")[i].bitwiseAND(F.col(f"{b}bitmap")[i])) for i in range(BITMAP_WORDS)))
+    return F.least(f"{a}hidden", f"{b}hidden") + both
+
+
 def _pairs_between_components(members: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every pair of a bucket in different components whose shared shingles allow a link."""
+    """Every pair of a bucket in different components that can reach the threshold."""
     mixed = materialize(members.join(_hubs(members), "key"), "near-apart")
     ids = mixed.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
-    sizes = shared_sizes(texts, sets.join(ids, "doc_id", "left_semi"))
-    open_ids = sizes.filter(f"100 * shared >= {THRESHOLD_PERCENT} * size")
-    rest = materialize(mixed.join(open_ids, "doc_id"), "near-open")
+    held = sets.join(ids, "doc_id", "left_semi")
+    sizes = shared_sizes(texts, held.drop("bitmap")).filter(f"100 * shared >= {THRESHOLD_PERCENT} * size").drop("size")
+    hidden = F.col("n_shingles") - reduce(add, (F.bit_count(F.col("bitmap")[i]) for i in range(BITMAP_WORDS)))
+    # An id with several sets appears once with each of them.
+    open_sets = held.select("doc_id", F.col("n_shingles").alias("size"), "bitmap", hidden.alias("hidden")).join(sizes, "doc_id")
+    rest = materialize(mixed.join(open_sets, "doc_id"), "near-open")
     # One side of a pair is outside the hub's component, so that component is never joined with itself.
     outside = rest.filter("component <> hub_component").select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "shared"))
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "shared", "bitmap", "hidden"))
     )
-    overlap = F.least("shared", "other_shared")
-    possible = 100 * overlap >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size") - overlap)
-    pairs = rest.join(outside, "key").filter((F.col("component") != F.col("other_component")) & possible)
+    least_shared = F.ceil(THRESHOLD_PERCENT * (F.col("size") + F.col("other_size")) / (100 + THRESHOLD_PERCENT) - 1e-6)
+    possible = (F.least("shared", "other_shared") >= least_shared) & (_most_shared("", "other_") >= least_shared)
+    # Few bytes but much work: as many tasks as the rows ask for, not as the bytes do.
+    tasks = min(MOST_TASKS, 1 + rest.count() // PAIRS_PER_TASK)
+    met = rest.repartition(tasks, "key").join(outside.repartition(tasks, "key"), "key")
+    pairs = met.filter((F.col("component") != F.col("other_component")) & possible)
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
@@ -303,7 +334,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # A document is confirmed with its likeliest hub only; later steps see to the rest.
         nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a"))
         stars = connected_components(confirmed_pairs(nearest, docs), stars)
-    pairs = _pairs_between_components(_members(banded, popular, stars, BANDS), docs, one_each.select("doc_id", "set_id", "n_shingles"))
+    sets = one_each.select("doc_id", "set_id", "n_shingles", "bitmap")
+    pairs = _pairs_between_components(_members(banded, popular, stars, BANDS), docs, sets)
     stars = connected_components(confirmed_pairs(likely_pairs(pairs, sketches), docs), stars)
 
     grouped = classes.join(stars.withColumnRenamed("doc_id", "leader"), "leader", "left").select(

@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from rows import documents, odd_rows, prose
 
@@ -28,6 +29,21 @@ def empty(docs):
     return docs.filter("doc_id < 0")
 
 
+def test_bitmap_bound_never_loses_a_shared_shingle(spark):
+    rng = np.random.default_rng(5)
+    rows, real = [], {}
+    for k, (n, m, shared) in enumerate([(1, 1, 1), (1, 1, 0), (200, 180, 150), (400, 30, 30), (9000, 8000, 7500)]):
+        pool = rng.integers(0, 2**63, n + m - shared, dtype=np.uint64)
+        sides = pool[:n], pool[n - shared :]
+        bits = [near_duplicates._bitmap(x).tolist() for x in sides]
+        hidden = [len(x) - sum(int(b & (2**64 - 1)).bit_count() for b in held) for x, held in zip(sides, bits)]
+        rows.append((k, bits[0], hidden[0], bits[1], hidden[1]))
+        real[k] = (shared, min(n, m))
+    df = spark.createDataFrame(rows, "k int, bitmap array<bigint>, hidden long, other_bitmap array<bigint>, other_hidden long")
+    for row in df.select("k", near_duplicates._most_shared("", "other_").alias("most")).collect():
+        assert real[row.k][0] <= row.most <= real[row.k][1]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(9, 120).split()
     rows = odd_rows() + [(100 + k, " ".join(base[: 3 * k] + ["edit"] + base[3 * k + 1 :]), "a") for k in range(12)]
