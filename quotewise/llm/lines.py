@@ -5,7 +5,7 @@ sketches merge by aggregation. Lines whose estimate lies near the threshold
 are counted exactly. A line on ``LEAST_SITES`` sites or more stays in the
 document with the smallest id that holds it and is removed everywhere else.
 
-Defined cases: lines are compared in lower case without outer blanks;
+Defined cases: lines are compared in lower case with white space collapsed;
 lines of fewer than ``LEAST_WORDS`` words stay; a missing source is a site of
 its own; documents without an id keep their text; missing and empty texts
 stay as they are; a line that repeats inside its first document stays there.
@@ -22,14 +22,16 @@ from quotewise.session import materialize
 
 LEAST_SITES = 5
 LEAST_WORDS = 3
+#: White space inside a line that is not a single plain space.
+ODD_SPACE = r"[\h\r\f\x0B]{2,}|[\h\r\f\x0B&&[^ ]]"
 #: Sketches of 2**10 registers: estimates err by about 3 %.
 REGISTERS_LOG2 = 10
 BAND = 4 * 1.04 / 2 ** (REGISTERS_LOG2 / 2)
 
 
 def _line_key(line: Column) -> Column:
-    """A hash of the line in lower case without outer blanks, NULL for lines of too few words."""
-    plain = F.trim(F.lower(line))
+    """A hash of the line in lower case with white space collapsed, NULL for lines of too few words."""
+    plain = F.trim(F.regexp_replace(F.lower(line), ODD_SPACE, " "))
     return F.when(F.substring_index(plain, " ", LEAST_WORDS - 1) != plain, F.xxhash64(plain))
 
 

@@ -160,6 +160,13 @@ def test_boilerplate_lines_stay_once(spark):
     assert common in found[0].text and rare in found[3].text and found[20].text is None and found[21].text == ""
 
 
+def test_boilerplate_lines_match_whatever_their_white_space(spark):
+    forms = ["Sign up for news", "Sign up for news\r", "Sign\tup for news", " Sign  up for\u00a0news ", "sign up \t for news"]
+    rows = [(i, f"{prose(i, 8)}\n{form}", f"s{i}") for i, form in enumerate(forms)]
+    found = {r.doc_id: r for r in lines.without_boilerplate(documents(spark, rows)).collect()}
+    assert [found[i].n_removed for i in range(5)] == [0, 1, 1, 1, 1]
+
+
 def test_fingerprints_follow_edits(spark, docs):
     text = prose(30, 400).split()
     rows = [(1, " ".join(text), "a"), (2, " ".join(text), "a"), (3, " ".join(text[:300] + prose(31, 100).split()), "a"), (4, prose(32, 400), "a"), (5, None, "a"), (6, " ", "a"), (7, "re " * 500, "a")]
