@@ -6,7 +6,9 @@ are counted exactly. A line on ``LEAST_SITES`` sites or more stays in the
 document with the smallest id that holds it and is removed everywhere else.
 
 Defined cases: lines are compared in lower case with white space collapsed;
-lines of fewer than ``LEAST_WORDS`` words stay; a missing source is a site of
+a line of fewer than ``LEAST_WORDS`` words is often clean text, so it counts only
+together with the line before or after it, blank lines left out, and goes where
+such a pair is on ``LEAST_SITES`` sites and in an earlier document; a missing source is a site of
 its own; documents without an id keep their text; missing and empty texts
 stay as they are; a line that repeats inside its first document stays there.
 """
@@ -24,22 +26,48 @@ LEAST_SITES = 5
 LEAST_WORDS = 3
 #: White space inside a line that is not a single plain space.
 ODD_SPACE = r"[\h\r\f\x0B]{2,}|[\h\r\f\x0B&&[^ ]]"
+#: Three words or so in scripts that put no spaces between words.
+UNSPACED = (
+    r"(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}][^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]*+){6}"
+    r"|(?:[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}][^\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]*+){12}"
+)
 #: Sketches of 2**10 registers: estimates err by about 3 %.
 REGISTERS_LOG2 = 10
 BAND = 4 * 1.04 / 2 ** (REGISTERS_LOG2 / 2)
 
 
-def _line_key(line: Column) -> Column:
-    """A hash of the line in lower case with white space collapsed, NULL for lines of too few words."""
-    plain = F.trim(F.regexp_replace(F.lower(line), ODD_SPACE, " "))
-    return F.when(F.substring_index(plain, " ", LEAST_WORDS - 1) != plain, F.xxhash64(plain))
+def _held_lines(text: Column) -> Column:
+    """(at, hash, whole) of every line that is not blank; ``whole`` lines have ``LEAST_WORDS`` words or more."""
+    plain = F.split(F.regexp_replace(F.lower(text), ODD_SPACE, " "), "\n")
+
+    def mark(x: Column, i: Column) -> Column:
+        whole = (F.substring_index(x, " ", LEAST_WORDS - 1) != x) | x.rlike(UNSPACED)
+        return F.struct(i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("hash"), whole.alias("whole"))
+
+    return F.filter(F.transform(F.transform(plain, lambda x: F.trim(x)), mark), lambda x: x["hash"].isNotNull())
+
+
+def _line_keys(held: Column) -> Column:
+    """(at, keys) per held line: its own hash, or for a short line one with each neighbour."""
+    before = F.concat(F.array(F.lit(None).cast("long")), held["hash"])
+    after = F.slice(held["hash"], 2, F.size(held))
+    beside = F.slice(F.arrays_zip(held.alias("line"), before.alias("before"), after.alias("after")), 1, F.size(held))
+
+    def keys(x: Column) -> Column:
+        own = x["line"]["hash"]
+        pairs = F.array(F.when(x["before"].isNotNull(), F.xxhash64(x["before"], own)), F.when(x["after"].isNotNull(), F.xxhash64(own, x["after"])))
+        return F.struct(x["line"]["at"].alias("at"), F.when(x["line"]["whole"], F.array(own)).otherwise(pairs).alias("keys"))
+
+    return F.transform(beside, keys)
 
 
 def _keyed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, site and hash of every line that counts, written once for the passes over them."""
+    """doc_id, site and hash of every line or pair of lines, written once for the passes over them."""
     site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    lines = docs.filter("doc_id is not null").select("doc_id", site.alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    keyed = lines.select(F.col("doc_id").cast("long"), F.xxhash64("site").alias("site"), _line_key(F.col("line")).alias("line"))
+    held = docs.filter("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.xxhash64(site).alias("site"), _held_lines(F.col("text").cast("string")).alias("held")
+    )
+    keyed = held.select("doc_id", "site", F.explode(F.flatten(_line_keys(F.col("held"))["keys"])).alias("line"))
     return materialize(keyed.filter("line is not null"), "line-keys")
 
 
@@ -65,15 +93,20 @@ def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     keyed = _keyed_lines(docs)
     held = keyed.join(boilerplate_lines(keyed, least_sites), "line").filter("doc_id <> keeper")
     removed = held.groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
-    texts = docs.drop("n_lines", "n_removed", "_removed", "_lines", "_kept").join(removed, "doc_id", "left")
-    kept = F.filter("_lines", lambda x: ~F.coalesce(F.array_contains("_removed", _line_key(x)), F.lit(False)))
+    inner = ["_removed", "_lines", "_held", "_gone", "_kept"]
+    texts = docs.drop("n_lines", "n_removed", *inner).join(removed, "doc_id", "left")
+    text, shortened = F.col("text").cast("string"), F.col("_removed").isNotNull()
+    gone = F.filter(_line_keys(F.col("_held")), lambda x: F.arrays_overlap(x["keys"], F.col("_removed")))["at"]
+    kept = F.filter("_lines", lambda x, i: ~F.array_contains("_gone", i))
     return (
-        texts.withColumn("_lines", F.split(F.col("text").cast("string"), "\n"))
-        .withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
+        texts.withColumn("_lines", F.split(text, "\n"))
+        .withColumn("_held", F.when(shortened, _held_lines(text)))
+        .withColumn("_gone", F.when(shortened, gone))
+        .withColumn("_kept", F.when(shortened, kept))
         .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_removed", "_lines", "_kept")
+        .drop(*inner)
     )
 
 

@@ -167,6 +167,17 @@ def test_boilerplate_lines_match_whatever_their_white_space(spark):
     assert [found[i].n_removed for i in range(5)] == [0, 1, 1, 1, 1]
 
 
+def test_short_boilerplate_lines_go_with_their_neighbours(spark):
+    footer, sentence = "Read all our news\n\nShare\nPrint", "请订阅我们的新闻通讯。"
+    rows = [(i, f"{prose(i, 8)}\nThanks.\n{prose(50 + i, 8)}\n{footer}\n{prose(90 + i, 8)}\n{sentence}", f"s{i}") for i in range(6)]
+    rows += [(10, "Share", "s1"), (11, f"{prose(11, 8)}\nShare\n{prose(12, 8)}", "s2")]
+    found = {r.doc_id: r for r in lines.without_boilerplate(documents(spark, rows)).collect()}
+    assert found[0].text == rows[0][1] and found[10].text == "Share" and found[11].text == rows[7][1]
+    for i in range(1, 6):
+        assert found[i].text == f"{prose(i, 8)}\nThanks.\n{prose(50 + i, 8)}\n\n{prose(90 + i, 8)}"
+        assert (found[i].n_lines, found[i].n_removed) == (9, 4)
+
+
 def test_fingerprints_follow_edits(spark, docs):
     text = prose(30, 400).split()
     rows = [(1, " ".join(text), "a"), (2, " ".join(text), "a"), (3, " ".join(text[:300] + prose(31, 100).split()), "a"), (4, prose(32, 400), "a"), (5, None, "a"), (6, " ", "a"), (7, "re " * 500, "a")]
