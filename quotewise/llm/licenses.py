@@ -26,41 +26,75 @@ from quotewise.llm.words import ALPHANUMERIC, byte_slices, split_words, word_has
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: label: (a word every match must hold, template)
+#: label: pairs of a word every match must hold and a template; any of them gives the label.
+#: Statements need the license's name and version only, whatever words lead to them.
 TEMPLATES = {
-    "apache-2.0": ("apache", "licensed under the apache license [version] 2.0"),
-    "cc-by-4.0": ("cc", "licensed under [a] [the] cc by 4.0"),
-    "cc-by-nc-4.0": ("cc", "licensed under [a] [the] cc by nc 4.0"),
-    "cc-by-sa-4.0": ("cc", "licensed under [a] [the] cc by sa 4.0"),
-    "gpl-2.0": ("gnu", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2"),
-    "gpl-3.0": ("gnu", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3"),
-    "mit": ("mit", "released under the [terms of the] mit license"),
-    "mit-text": (
+    "apache-2.0": [
+        ("apache", "the apache [software] license [version] 2.0"),
+        ("apache", "the apache [software] license v2.0"),
+        ("apache", "apache license version 2.0 january 2004"),
+        ("apache", "apache 2.0 license"),
+        ("apache", "license [identifier] apache 2.0"),
+        ("apache", "licensed under [the] apache 2.0"),
+    ],
+    **{
+        f"cc-{short.replace(' ', '-')}-4.0": [
+            ("cc", f"cc {short} 4.0"),
+            ("creative", f"creative commons {name} [{short}] 4.0"),
+            ("creativecommons", f"creativecommons org licenses {short} 4.0"),
+        ]
+        for short, name in {
+            "by": "attribution",
+            "by nc": "attribution noncommercial",
+            "by sa": "attribution sharealike",
+        }.items()
+    },
+    **{
+        f"gpl-{n}.0": [
+            ("gnu", f"gnu general public license [gpl] [as published by the free software foundation] [either] version {n}"),
+            ("gnu", f"gnu general public license v{n}"),
+            ("gpl", f"gpl [version] {n}"),
+            ("gpl", f"gpl v{n}"),
+            (f"gplv{n}", f"gplv{n}"),
+        ]
+        for n in (2, 3)
+    },
+    "mit": [
+        ("mit", "mit license"),
+        ("mit", "license [identifier] mit"),
+        ("mit", "licensed under [the] [terms of the] mit"),
+        ("mit", "released under [the] [terms of the] mit"),
+    ],
+    "mit-text": [(
         "sublicense",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
         " documentation files {6} to deal in {2} software without restriction including without limitation the rights"
         " to use copy modify merge publish distribute sublicense and or sell copies of {2} software",
-    ),
-    "isc-text": (
+    )],
+    "isc-text": [(
         "fee",
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
         " granted provided that the above copyright notice and this permission notice appear in all copies",
-    ),
-    "bsd-text": (
+    )],
+    "bsd-text": [(
         "redistribution",
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
         " the following conditions are met [1] redistributions of source code must retain the {1} copyright notice",
-    ),
+    )],
 }
 
 
 class TokenAutomaton:
-    """States with word moves, free moves and moves on any word; the last state accepts."""
+    """States with word moves, free moves and moves on any word; the last state accepts.
+
+    ``needed`` holds the words that no match can do without.
+    """
 
     def __init__(self, template: str):
         self.words: list[dict[int, int]] = [{}]
         self.free: list[set[int]] = [set()]
         self.any: list[set[int]] = [set()]
+        self.needed: set[int] = set()
         opened: list[int] = []
         for part in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}.]+", template.lower()):
             here = len(self.words) - 1
@@ -76,6 +110,8 @@ class TokenAutomaton:
                     self.free[a].add(steps[-1])
             else:
                 self.words[here][word_hash(part)] = self._state()
+                if not opened:
+                    self.needed.add(word_hash(part))
 
     def _state(self) -> int:
         self.words.append({})
@@ -108,8 +144,9 @@ class TokenAutomaton:
 @cache
 def _compiled() -> tuple[dict, dict, np.ndarray]:
     phrases = {label: [np.uint64(word_hash(w)) for w in p.split()] for label, p in PHRASES.items()}
-    templates = {label: (word_hash(key), TokenAutomaton(t)) for label, (key, t) in TEMPLATES.items()}
-    return phrases, templates, np.array(sorted({key for key, _ in templates.values()}), dtype=np.uint64)
+    templates = {label: [TokenAutomaton(t) for _, t in forms] for label, forms in TEMPLATES.items()}
+    keys = {word_hash(key) for forms in TEMPLATES.values() for key, _ in forms}
+    return phrases, templates, np.array(sorted(keys), dtype=np.uint64)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +173,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in np.unique(rows).tolist():
                 text = h[first[row] : first[row + 1]].tolist()
                 held = set(text)
-                matched[row] = {label for label, (key, t) in templates.items() if key in held and t.accepts_within(text)}
+                matched[row] = {
+                    label for label, forms in templates.items() if any(t.needed <= held and t.accepts_within(text) for t in forms)
+                }
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

@@ -128,6 +128,25 @@ def test_license_templates_need_all_mandatory_wording(spark):
     assert (found[6].n_words, found[6].first_word, found[6].score) == (0, None, 0.0)
 
 
+def test_license_statements_need_no_fixed_opening(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by\n * the Free Software Foundation, either version {} of the License, or any later version."
+    )
+    texts = {
+        "Licensed under the MIT License": "mit",
+        "SPDX-License-Identifier: MIT": "mit",
+        header.format(2): "gpl,gpl-2.0",
+        header.format(3): "gpl,gpl-3.0",
+        "You may use this file under the Apache License, Version 2.0": "apache-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "Shared as CC BY 4.0": "cc-by,cc-by-4.0",
+        "Er kommt mit der Bahn": "",
+    }
+    found = licenses.license_statements(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def test_license_automaton_replaces_up_to_n_words():
     automaton = licenses.TokenAutomaton("granted {2} to all [of] you")
     h = lambda t: [licenses.word_hash(w) for w in t.split()]
