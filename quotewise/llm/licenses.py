@@ -26,6 +26,48 @@ from quotewise.llm.words import ALPHANUMERIC, byte_slices, split_words, word_has
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
+# Whole license texts, so that a changed or added clause is refused anywhere.
+MIT_TEXT = """
+    permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files {6} to deal in {2} software without restriction including without limitation the rights
+    to use copy modify merge publish distribute sublicense and or sell copies of {2} software and to permit persons
+    to whom {2} software is furnished to do so subject to the following conditions
+    the above copyright notice and this permission notice [including the next paragraph] shall be included in all
+    copies or substantial portions of {2} software
+    {2} software is provided as is without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and noninfringement
+    in no event shall {8} be liable for any claim damages or other liability whether in an action of contract tort
+    or otherwise arising from out of or in connection with {2} software or the use or other dealings in {2} software
+"""
+ISC_TEXT = """
+    permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby
+    granted provided that the above copyright notice and this permission notice appear in all copies
+    the software is provided as is and {8} disclaims all warranties with regard to this software including all
+    implied warranties of merchantability and fitness in no event shall {8} be liable for any special direct indirect
+    or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an
+    action of contract negligence or other tortious action arising out of or in connection with the use or
+    performance of this software
+"""
+BSD_TEXT = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met
+    [1] [a] redistributions of source code must retain the [above] copyright notice this list of conditions and the
+    following disclaimer
+    [2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the
+    following disclaimer in the documentation and or other materials provided with the distribution
+    {endorsement}
+    this software is provided by {{10}} as is and any express or implied warranties including but not limited to the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {{10}}
+    be liable for any direct indirect incidental special exemplary or consequential damages including but not limited
+    to procurement of substitute goods or services loss of use data or profits or business interruption however
+    caused and on any theory of liability whether in contract strict liability or tort including negligence or
+    otherwise arising in any way out of the use of this software even if advised of the possibility of such damage
+"""
+BSD_ENDORSEMENT = """
+    [3] [c] neither the name of {10} nor the names of [its] [contributors] {6} may be used to endorse or promote
+    products derived from this software without specific prior written permission
+"""
+
 #: label: pairs of a word every match must hold and a template; any of them gives the label.
 #: Statements need the license's name and version only, whatever words lead to them.
 TEMPLATES = {
@@ -65,22 +107,10 @@ TEMPLATES = {
         ("mit", "licensed under [the] [terms of the] mit"),
         ("mit", "released under [the] [terms of the] mit"),
     ],
-    "mit-text": [(
-        "sublicense",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-        " documentation files {6} to deal in {2} software without restriction including without limitation the rights"
-        " to use copy modify merge publish distribute sublicense and or sell copies of {2} software",
-    )],
-    "isc-text": [(
-        "fee",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
-        " granted provided that the above copyright notice and this permission notice appear in all copies",
-    )],
-    "bsd-text": [(
-        "redistribution",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that"
-        " the following conditions are met [1] redistributions of source code must retain the {1} copyright notice",
-    )],
+    "mit-text": [("sublicense", MIT_TEXT), ("sublicense", MIT_TEXT.replace("noninfringement", "non infringement"))],
+    "isc-text": [("fee", ISC_TEXT)],
+    "bsd-2-text": [("redistribution", BSD_TEXT.format(endorsement=""))],
+    "bsd-3-text": [("redistribution", BSD_TEXT.format(endorsement=BSD_ENDORSEMENT))],
 }
 
 

@@ -147,6 +147,37 @@ def test_license_statements_need_no_fixed_opening(spark):
     assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
 
 
+def test_license_texts_are_checked_to_their_end(spark):
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),'
+        " to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        " and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so{} "
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,'
+        " FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER"
+        " LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS"
+        " IN THE SOFTWARE."
+    )
+    notice = (
+        ", subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial"
+        " portions of the Software."
+    )
+    plain = lambda t: re.sub(r"[\[\]]", "", re.sub(r"\{\d+\}", "the holder", t))
+    bsd2, bsd3 = (plain(licenses.BSD_TEXT.format(endorsement=e)) for e in ("", licenses.BSD_ENDORSEMENT))
+    isc = plain(licenses.ISC_TEXT)
+    texts = {
+        mit.format(notice): "mit-text",
+        mit.format("."): "",
+        mit.format(notice + " The Software shall be used for Good, not Evil."): "",
+        bsd2: "bsd-2-text",
+        bsd3: "bsd-3-text",
+        bsd3.replace("prior written", "verbal"): "",
+        isc: "isc-text",
+        isc.replace("disclaims all", "gives all"): "",
+    }
+    found = licenses.license_statements(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def test_license_automaton_replaces_up_to_n_words():
     automaton = licenses.TokenAutomaton("granted {2} to all [of] you")
     h = lambda t: [licenses.word_hash(w) for w in t.split()]
