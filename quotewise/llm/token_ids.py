@@ -7,8 +7,9 @@ a worker remembers the words it has seen. Other tokenizers get whole texts.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ def gathered(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - before, length) + np.arange(length.sum())
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
+def _flat(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
 
 
 def encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -35,16 +35,18 @@ def encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     No special tokens are added and nothing is cut or padded; special strings
     inside texts are read as the library reads them by default.
     """
+    # The tasks of an executor already use all its cores.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     import tokenizers
 
     model = tokenizers.Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    encode = lambda texts: [array("I", e.ids).tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
     spaced = any(c.isspace() for token in model.get_added_tokens_decoder().values() for c in token.content)
     if spaced or encode([" \t\n"])[0]:
         return lambda texts: _flat(encode(texts.to_pylist()))
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
