@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quotewise.llm.language import fold
 from quotewise.llm.words import ALPHANUMERIC, BASE, BYTE_CODES, Words, byte_slices, mix, powers, split_words, text_bytes, word_hash
@@ -30,9 +31,10 @@ from quotewise.session import materialize
 
 INSULTS = "clown disgusting dumb fool garbage idiot loser moron pathetic scum stupid trash ugly worthless".split()
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu te toi ton ta tes vous votre vos ti tus usted ustedes vosotros".split()
-#: Labelled documents used at most (about), drawn by a hash of the id, and entries of the learned lexicon.
+#: Labelled documents used at most (about), drawn by a hash of the id. They also bound the learned lexicon.
 TRAINING_TEXTS = 30_000
-LEXICON_ENTRIES = 20_000
+#: Bytes of text whose features are computed at once; they take about 55 times as much memory.
+SLICE_BYTES = 1 << 20
 #: A lexicon entry occurs in this many labelled texts at least, this many times as often in toxic ones.
 LEAST_TEXTS, LEAST_RATIO = 3, 8.0
 STEM_BYTES = (4, 5, 6)
@@ -119,7 +121,7 @@ def text_features(column: pa.Array, lexicon: np.ndarray, stems: np.ndarray) -> n
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(kind, entry, toxic) for each distinct word and stem of a text."""
     for whole in batches:
-        for batch in byte_slices(whole, "text"):
+        for batch in byte_slices(whole, "text", SLICE_BYTES):
             column = batch.column("text")
             words = split_words(column, ALPHANUMERIC)
             stems = _stems(text_bytes(column)[0], words)
@@ -149,8 +151,6 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         seen.groupBy("kind", "entry")
         .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
         .filter((F.col("bad") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
-        .orderBy(ratio.desc(), F.desc("bad"), "kind", "entry")
-        .limit(LEXICON_ENTRIES)
         .collect()
     )
     pick = lambda kind: np.sort(np.array([r["entry"] for r in entries if r["kind"] == kind], dtype=np.int64).view(np.uint64))
@@ -158,20 +158,20 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], *others: str) -> DataFrame:
-    """The columns ``others`` and the features of ``text``."""
+    """The columns ``others``, which may include the text, and the features of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in byte_slices(whole, "text"):
+            for batch in byte_slices(whole, "text", SLICE_BYTES):
                 columns = text_features(batch.column("text"), *shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in others), *(pa.array(c) for c in columns.T)], names=[*others, *FEATURES]
                 )
 
-    frame = docs.select(*others, F.col("text").cast("string"))
-    kinds = dict(frame.dtypes)
-    return frame.mapInArrow(compute, ", ".join([f"{c} {kinds[c]}" for c in others] + [f"{c} double" for c in FEATURES]))
+    frame = docs.select(*(c for c in others if c != "text"), F.col("text").cast("string"))
+    features = [StructField(name, DoubleType()) for name in FEATURES]
+    return frame.mapInArrow(compute, StructType([frame.schema[c] for c in others] + features))
 
 
 class ToxicityModel:
@@ -199,19 +199,20 @@ class ToxicityModel:
     def _raw(self, vectors: DataFrame) -> DataFrame:
         return self.trees.transform(vectors).withColumn("raw", vector_to_array("probability")[1]).drop("prediction", "probability", "rawPrediction")
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """doc_id, score and predicted for every document row."""
+    def score(self, docs: DataFrame, *others: str) -> DataFrame:
+        """The columns ``others`` (doc_id by default), score and predicted for every document row."""
+        others = others or ("doc_id",)
         if self.trees is None:
-            scored = docs.select(F.col("doc_id").cast("long"), F.lit(self.prior).alias("score"))
+            scored = docs.select(*others, F.lit(self.prior).alias("score"))
         else:
-            rows = with_features(docs.select(F.col("doc_id").cast("long"), "text"), self.lexicon, "doc_id")
+            rows = with_features(docs, self.lexicon, *others)
             rows = self._raw(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
             score = F.col("raw")
             if self.calibration is not None:
                 rows = self.calibration.transform(rows)
                 # A trace of the raw score orders texts on one step of the calibration.
                 score = 0.999 * F.col("prediction") + 0.001 * F.col("raw")
-            scored = rows.select("doc_id", score.alias("score"))
+            scored = rows.select(*others, score.alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -225,11 +226,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     read = lambda t: spark.read.parquet(f"{base_dir}/{t}.parquet")
     docs = read("documents")
     scored = ToxicityModel(_labelled(docs, read("labels"))).score(docs)
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+    return scored.select(F.col("doc_id").cast("long"), (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents not predicted toxic, with their columns."""
     model = ToxicityModel(_labelled(docs, spark.read.parquet(f"{base_dir}/labels.parquet")))
-    toxic = model.score(docs).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    # Texts travel with their row through the scoring, so none is shuffled.
+    row = F.struct(*(c for c in docs.columns if c != "text"))
+    clean = model.score(docs.select(row.alias("row"), "text"), "row", "text").filter("predicted = 0")
+    return clean.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
