@@ -88,28 +88,37 @@ def boilerplate_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataF
     return spread.filter(~near).select("line", "keeper").union(counted.select("line", "keeper"))
 
 
-def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """The documents' columns with shortened texts, and n_lines and n_removed."""
+def _shortened(docs: DataFrame, least_sites: int) -> DataFrame:
+    """row (all other columns of a document), text without boilerplate lines, n_lines and n_removed."""
     keyed = _keyed_lines(docs)
     held = keyed.join(boilerplate_lines(keyed, least_sites), "line").filter("doc_id <> keeper")
-    removed = held.groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
-    inner = ["_removed", "_lines", "_held", "_gone", "_kept"]
-    texts = docs.drop("n_lines", "n_removed", *inner).join(removed, "doc_id", "left")
-    text, shortened = F.col("text").cast("string"), F.col("_removed").isNotNull()
-    gone = F.filter(_line_keys(F.col("_held")), lambda x: F.arrays_overlap(x["keys"], F.col("_removed")))["at"]
-    kept = F.filter("_lines", lambda x, i: ~F.array_contains("_gone", i))
+    removed = held.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    row = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    texts = docs.select(row, F.col("text").cast("string"), F.col("doc_id").cast("long")).join(removed, "doc_id", "left")
+    shortened = F.col("removed").isNotNull()
+    gone = F.filter(_line_keys(F.col("held")), lambda x: F.arrays_overlap(x["keys"], F.col("removed")))["at"]
+    kept = F.filter("lines", lambda x, i: ~F.array_contains("gone", i))
     return (
-        texts.withColumn("_lines", F.split(text, "\n"))
-        .withColumn("_held", F.when(shortened, _held_lines(text)))
-        .withColumn("_gone", F.when(shortened, gone))
-        .withColumn("_kept", F.when(shortened, kept))
-        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop(*inner)
+        texts.withColumn("lines", F.split("text", "\n"))
+        .withColumn("held", F.when(shortened, _held_lines(F.col("text"))))
+        .withColumn("gone", F.when(shortened, gone))
+        .withColumn("kept", F.when(shortened, kept))
+        .withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0)).cast("long"))
+        .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0)).cast("long"))
+        .select("row", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"), "n_lines", "n_removed")
     )
 
 
+def _columns(docs: DataFrame, leave_out: tuple[str, ...] = ()) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in leave_out]
+
+
+def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+    """The documents' columns with shortened texts, and n_lines and n_removed, which replace columns of these names."""
+    counts = ("n_lines", "n_removed")
+    return _shortened(docs, least_sites).select(*_columns(docs, counts), *counts)
+
+
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole documents table without cross-site boilerplate lines."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -118,5 +127,6 @@ def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFra
 
 def shortened_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without boilerplate lines; those made of nothing else go."""
-    left = without_boilerplate(docs)
-    return left.filter("n_removed = 0 or trim(text) <> ''").select(docs.columns)
+    # Written first: a filter on the new texts would compute every line expression again.
+    left = materialize(_shortened(docs, LEAST_SITES), "shortened-documents")
+    return left.filter("n_removed = 0 or trim(text) <> ''").select(_columns(docs))
