@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm.components import connected_components
+from quotewise.llm.lookups import look_up
 from quotewise.llm.words import SPACED, byte_slices, mix, powers, split_words
 from quotewise.session import materialize
 
@@ -47,12 +48,12 @@ SKETCH, SKETCH_BATCH = 300, 50
 MISS_PROBABILITY = 1e-6
 #: Bands of the first round that compares documents with hubs only; the second round takes all.
 HUB_BANDS = 12
-#: Id lists up to this many rows are broadcast; longer ones are joined by shuffle.
-BROADCAST_IDS = 4_000_000
-
 #: 64-bit words of a shingle set's bitmap. Long texts fill it and are bounded less tightly.
 BITMAP_WORDS = 16
 
+#: Documents of a bucket that the others meet in one task; larger buckets are split.
+BUCKET_SHARE = 256
+
 #: Pairs that one task confirms, until there are so many tasks that each takes more.
 PAIRS_PER_TASK, MOST_TASKS = 5_000, 10_000
 
@@ -208,10 +209,9 @@ def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     pairs = materialize(pairs.select("a", "b"), "near-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written, so that Spark knows the size when it chooses the join.
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-pair-ids")
     n = pairs.count()
-    if n * 2 <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
     # Pairs are few bytes but much work: spread them by number, not by size.
     pairs = pairs.repartition(min(MOST_TASKS, 1 + n // PAIRS_PER_TASK), "a", "b")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
@@ -243,8 +243,11 @@ def _hubs(members: DataFrame) -> DataFrame:
         F.max(F.struct("popularity", "doc_id", "component")).alias("hub"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("bucket_size"),
+    )
+    return hubs.filter("low < high").select(
+        "key", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component"), "bucket_size"
     )
-    return hubs.filter("low < high").select("key", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component"))
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -305,14 +308,16 @@ def _pairs_between_components(members: DataFrame, docs: DataFrame, sets: DataFra
     open_sets = held.select("doc_id", F.col("n_shingles").alias("size"), "bitmap", hidden.alias("hidden")).join(sizes, "doc_id")
     rest = materialize(mixed.join(open_sets, "doc_id"), "near-open")
     # One side of a pair is outside the hub's component, so that component is never joined with itself.
+    shares = F.ceil(F.col("bucket_size") / BUCKET_SHARE)
     outside = rest.filter("component <> hub_component").select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "shared", "bitmap", "hidden"))
+        "key", F.pmod(F.xxhash64("doc_id"), shares).alias("share"), *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "shared", "bitmap", "hidden"))
     )
     least_shared = F.ceil(THRESHOLD_PERCENT * (F.col("size") + F.col("other_size")) / (100 + THRESHOLD_PERCENT) - 1e-6)
     possible = (F.least("shared", "other_shared") >= least_shared) & (_most_shared("", "other_") >= least_shared)
     # Few bytes but much work: as many tasks as the rows ask for, not as the bytes do.
+    rest = rest.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
     tasks = min(MOST_TASKS, 1 + rest.count() // PAIRS_PER_TASK)
-    met = rest.repartition(tasks, "key").join(outside.repartition(tasks, "key"), "key")
+    met = rest.repartition(tasks, "key", "share").join(outside.repartition(tasks, "key", "share"), ["key", "share"])
     pairs = met.filter((F.col("component") != F.col("other_component")) & possible)
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
@@ -321,8 +326,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest id of the group) and kept, one row per document row."""
     signed = materialize(signatures(docs), "near-signatures")
     with_id = signed.filter("doc_id is not null")
-    classes = with_id.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("leader"))
-    leaders = classes.select(F.col("leader").alias("doc_id"), "set_id")
+    # Texts without words have no set; their class has no leader.
+    leader = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("leader")
+    classes = materialize(signed.groupBy("set_id").agg(leader, F.count(F.lit(1)).alias("n")), "near-classes")
+    leaders = classes.filter("leader is not null").select(F.col("leader").alias("doc_id"), "set_id")
     one_each = with_id.join(leaders, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id", "set_id"])
     sketches = one_each.select("doc_id", "sketch")
     banded = one_each.select("doc_id", "bands")
@@ -339,11 +346,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = connected_components(confirmed_pairs(likely_pairs(pairs, sketches), docs), stars)
 
     grouped = classes.join(stars.withColumnRenamed("doc_id", "leader"), "leader", "left").select(
-        "set_id", F.coalesce("component", "leader").alias("component")
+        "set_id", "n", F.coalesce("component", "leader").alias("component")
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
-        signed.join(grouped, "set_id", "left")
+        look_up(signed.select("doc_id", "n_shingles", "set_id"), grouped, ["set_id"], "n", ["doc_id"])
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
