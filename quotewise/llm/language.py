@@ -29,7 +29,7 @@ FEATURES = 2048
 TRAINING_TEXTS = 8000
 RIDGE = 1e-4
 AMBIGUOUS_BELOW = 0.6
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 
 _FOLD = np.full(256, 32, dtype=np.uint32)
 for _b in range(256):
@@ -39,6 +39,11 @@ for _b in range(256):
         _FOLD[_b] = _b
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; signs such as fractions, which count as word characters, are none."""
+    return any(found[0].isalpha() for found in _WORDLIKE.finditer(text))
+
+
 def ngram_profile(column: pa.Array) -> np.ndarray:
     """One row per text: square-rooted shares of hashed byte trigrams, letters only."""
     raw, offsets = text_bytes(column)
@@ -133,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             for batch in byte_slices(whole, "text", 2 << 20):
                 column = batch.column("text")
                 names, score = np.full(len(column), "und", dtype=object), np.zeros(len(column))
-                lettered = np.array([t is not None and _LETTER.search(t) is not None for t in column.to_pylist()], dtype=bool)
+                lettered = np.array([t is not None and has_letter(t) for t in column.to_pylist()], dtype=bool)
                 if model is not None and lettered.any():
                     chosen, likely = model.predict(ngram_profile(column)[lettered])
                     names[lettered] = np.array(model.languages, dtype=object)[chosen]

@@ -13,7 +13,7 @@ documents of their own; reruns give the same mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions.ranking import positions
@@ -92,10 +92,15 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     return within.union(missing.select(F.col("block") + slots, "number", "block"))
 
 
+def _same_row() -> Column:
+    """A number that rows of equal id, source and text share."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     """doc_id, source and size of every row, with a row number of its own."""
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
+    sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), _same_row().alias("same_row"))
     return materialize(sized.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
 
 
@@ -119,16 +124,23 @@ def mix_pieces(sized: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS) -
     )
 
 
-def mixture(docs: DataFrame) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words the mix takes, repeats counted) per document row."""
+def _mixed_rows(docs: DataFrame) -> DataFrame:
     sized = _sized(docs)
     targets = materialize(source_targets(sized), "mix-targets")
-    taken = mix_pieces(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
-    return (
-        sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .join(taken, "row", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-    )
+    taken = mix_pieces(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).join(taken, "row", "left")
+
+
+def mixture(docs: DataFrame) -> DataFrame:
+    """Per document row: doc_id, size, source_size, target, taken and first_slot.
+
+    ``taken`` counts the words that the mix takes, repeats included;
+    ``first_slot`` is the place in the schedule where the document first
+    appears, missing if it does not. Read by ``first_slot``, every stretch of
+    the mix holds the sources in nearly their target shares.
+    """
+    taken = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    return _mixed_rows(docs).select("doc_id", "size", "source_size", "target", taken, "first_slot")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,6 +149,15 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def in_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that the mix takes words from, with their size, target and taken words."""
-    new = mixture(docs).filter("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("target").alias("target"), F.sum("taken").alias("taken"))
-    return docs.select([c for c in docs.columns if c not in new.columns[1:]]).join(new, "doc_id")
+    """The documents that the mix takes words from, with size, target, taken and first_slot.
+
+    Equal rows stay together and add up what is taken of them. A column of the
+    documents with one of the new names keeps its own values.
+    """
+    new = _mixed_rows(docs).filter("taken > 0").groupBy("same_row").agg(
+        F.max("size").alias("size"), F.max("target").alias("target"), F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot")
+    )
+    new = new.select(F.struct(*new.columns[1:]).alias("_mix"), F.col("same_row").alias("_same_row"))
+    added = [c for c in ("size", "target", "taken", "first_slot") if c not in docs.columns]
+    joined = docs.withColumn("_row", _same_row()).join(new, F.col("_row") == F.col("_same_row"))
+    return joined.select(*docs.columns, *(F.col("_mix")[c].alias(c) for c in added))
