@@ -15,8 +15,3 @@ def ema_path(x: np.ndarray, span: float) -> np.ndarray:
     values = pd.Series(np.asarray(x, dtype="float64"))
     return values.ewm(span=span, adjust=False, ignore_na=True).mean().where(values.notna()).to_numpy()
 
-
-def macd_paths(price: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
-    """MACD line (EMA fast - EMA slow) and its signal line (EMA of the line)."""
-    line = ema_path(price, fast) - ema_path(price, slow)
-    return line, ema_path(line, signal)

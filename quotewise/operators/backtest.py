@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions.columns import safe_div, series_window
+from quotewise.operators.features import with_rise, with_smoothing
 
 HORIZON = 30
 FOLDS = 5
 FOLD_STEP = 100
 MIN_TRAIN = 100
+#: Prices that differ by no more than this share count as the same.
+SAME_PRICE = 1e-9
 
 
 def numbered_series(grid: DataFrame) -> DataFrame:
@@ -67,9 +70,18 @@ def walk_forward_folds(
     )
 
 
-def test_rows(grid: DataFrame, horizon: int = HORIZON, folds: int = FOLDS, step: int = FOLD_STEP, min_train: int = MIN_TRAIN) -> DataFrame:
+def test_rows(
+    grid: DataFrame,
+    horizon: int = HORIZON,
+    folds: int = FOLDS,
+    step: int = FOLD_STEP,
+    min_train: int = MIN_TRAIN,
+    known: tuple[str, ...] = (),
+) -> DataFrame:
     """Each fold's test rows with the last training price beside the actual price.
 
+    ``known`` names further columns whose value at the cutoff goes along.
+
     A row's folds follow from its distance to the end of the series, so rows
     outside every fold go before anything is copied. The cutoff row travels
     with its test rows and gives them its price and date.
@@ -91,6 +103,7 @@ def test_rows(grid: DataFrame, horizon: int = HORIZON, folds: int = FOLDS, step:
         "date",
         F.col("adj_close").alias("actual"),
         F.first("adj_close").over(fold).alias("forecast"),
+        *(F.first(c).over(fold).alias(c) for c in known),
     )
     return rows.filter("step > 0")
 
@@ -121,6 +134,32 @@ def skill(model_rmse: Column, naive_rmse: Column) -> Column:
     return F.lit(1.0) - safe_div(model_rmse, naive_rmse)
 
 
+def baseline_backtest(grid: DataFrame, weight: float = 0.2) -> DataFrame:
+    """Drift and exponential-smoothing forecasts per fold, scored against the last-value baseline.
+
+    ``direction_steps`` counts the steps on which forecast and actual both
+    leave the cutoff's price, ``direction_hits`` those on which both leave it
+    to the same side.
+    """
+    series = with_smoothing(with_rise(grid), "_rise", "_smoothed_rise", weight)
+    rows = test_rows(series, known=("_rise", "_smoothed_rise"))
+    last, actual = F.col("forecast"), F.col("actual")
+    drift = last + F.col("step") * F.col("_rise") / (F.col("cut") - 1)
+    smoothing = last - F.col("_rise") + F.col("_smoothed_rise")
+    models = F.array(*(F.struct(F.lit(n).alias("model"), f.alias("guess")) for n, f in (("drift", drift), ("smoothing", smoothing))))
+    guesses = rows.select("ticker", "fold", "actual", "forecast", F.inline(models))
+    side = lambda c: F.when(F.abs(c - last) > last * SAME_PRICE, F.signum(c - last)).otherwise(0)
+    moved = (side(F.col("guess")) != 0) & (side(actual) != 0)
+    _, rmse, mape = error_columns(actual, F.col("guess"))
+    return guesses.groupBy("ticker", "fold", "model").agg(
+        rmse,
+        mape,
+        skill(F.sqrt(F.avg((actual - F.col("guess")) ** 2)), F.sqrt(F.avg((actual - last) ** 2))).alias("skill_vs_naive"),
+        F.count_if(moved).alias("direction_steps"),
+        F.count_if(moved & (side(F.col("guess")) == side(actual))).alias("direction_hits"),
+    )
+
+
 def backtest_summary(results: DataFrame) -> DataFrame:
     """Per-ticker means of the fold scores, rounded half to even to 3 places."""
     return results.groupBy("ticker").agg(

@@ -16,6 +16,7 @@ from quotewise.functions.columns import date_key, is_weekday, series_window, to_
 
 DIM_DATE_START = "2018-01-01"
 DIM_DATE_END = "2027-12-31"
+_DAYS = "array<struct<date:date,adj_close:double,present:boolean>>"
 
 
 def build_dim_date(spark: SparkSession, start: str | dt.date = DIM_DATE_START, end: str | dt.date = DIM_DATE_END) -> DataFrame:
@@ -97,3 +98,22 @@ def future_sessions(last_dates: DataFrame, holidays: DataFrame, market: str = "X
 
 def last_dates(panel: DataFrame) -> DataFrame:
     return panel.groupBy("ticker").agg(F.max("date").alias("last_date"))
+
+
+def trading_calendar_audit(panel: DataFrame, holidays: DataFrame, market: str = "XEXA") -> DataFrame:
+    """Sessions without a price between a ticker's first and last date, and prices on closed days.
+
+    Every row brings the days up to the ticker's next row along, so the panel
+    is read once and only the short list of closed days is joined.
+    """
+    listed = holidays.filter(F.col("market") == F.lit(market)).select(F.col("holiday_date").alias("date")).distinct()
+    rows = panel.select("ticker", "date", "adj_close", F.lead("date").over(series_window()).alias("following"))
+    gap = F.when(F.col("following") > F.date_add("date", 1), F.sequence(F.date_add("date", 1), F.date_sub("following", 1)))
+    absent = F.transform(gap, lambda d: F.struct(d.alias("date"), F.lit(None).cast("double").alias("adj_close"), F.lit(False).alias("present")))
+    own = F.array(F.struct("date", "adj_close", F.lit(True).alias("present")))
+    days = rows.select("ticker", F.inline(F.concat(own, F.coalesce(absent, F.array().cast(_DAYS)))))
+    marked = days.join(listed.withColumn("listed", F.lit(True)), "date", "left")
+    closed = F.col("listed").isNotNull() | ~is_weekday("date")
+    return marked.filter(F.col("present") == closed).select(
+        "ticker", "date", F.when(F.col("present"), "closed day").otherwise("missing session").alias("issue"), "adj_close"
+    )

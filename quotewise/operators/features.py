@@ -1,18 +1,18 @@
 """Per-ticker technical features over the clean panel.
 
 Every feature is a window over ``partitionBy(ticker).orderBy(date)``. Catalyst
-evaluates all of them after one exchange and one sort; the two window stages
-(price delta, then the rolling aggregates) reuse that ordering. Only the EMA
-family needs an exact recursion, which runs per ticker in ``applyInPandas``
-directly after the windows: the grouping is already satisfied by the window's
-hash partitioning, so it adds no shuffle. A ticker's group holds one row per
-session of the history, so it is bounded regardless of how many tickers the
-universe has.
+evaluates all of them after one exchange; the window stages reuse that
+partitioning. Moving averages of complete series are running sums too. Only
+``ema``, which passes over missing values, runs per ticker in
+``applyInPandas``. A ticker's group holds one row per session of the history,
+so it is bounded regardless of how many tickers the universe has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,9 @@ def _ret():
     return F.col("daily_return")
 
 
+#: Values in a block of a moving average are scaled up by exp(BLOCK_DECAY) at most.
+BLOCK_DECAY = 300
+
 FEATURE_COLUMNS = (
     "return_lag_1",
     "return_lag_5",
@@ -165,27 +168,38 @@ def rebased_index(panel: DataFrame) -> DataFrame:
     return panel.select("ticker", "date", rebased_column())
 
 
-def _append_schema(df: DataFrame, names: list[str]) -> T.StructType:
-    fields = list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names]
-    return T.StructType(fields)
+def with_smoothing(df: DataFrame, value: str, name: str, weight: float) -> DataFrame:
+    """Append the exponential moving average of ``value``, which must start at 0 in every ticker.
+
+    e_t = weight x_t + (1 - weight) e_(t-1). Inside a block of rows the average
+    is a running sum of values scaled up by the decay since the block's start;
+    the block before adds its last average. Blocks are so long that earlier
+    ones count for less than rounding, and so short that nothing overflows.
+    """
+    keep = 1 - weight
+    block = int(BLOCK_DECAY / -math.log(keep)) if keep > 0 else 1
+    place = (F.col("_row") - 1) % block
+    in_block = Window.partitionBy("ticker", F.floor((F.col("_row") - 1) / block)).orderBy("date")
+    scaled = F.col(value) * F.pow(F.lit(keep), -place) if keep > 0 else F.col(value)
+    inside = weight * F.pow(F.lit(keep), place) * F.sum(scaled).over(to_date_so_far(in_block))
+    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(place == block - 1, F.col("_inside")), ignorenulls=True).over(earlier)
+    carried = F.coalesce(before * F.pow(F.lit(keep), place + 1), F.lit(0.0))
+    return df.withColumn("_inside", inside).withColumn(name, F.col("_inside") + carried).drop("_inside")
+
+
+def with_rise(df: DataFrame) -> DataFrame:
+    """Append ``_row``, the row number per ticker, and ``_rise``, the price above the ticker's first."""
+    w = series_window()
+    return df.select("*", F.row_number().over(w).alias("_row"), (_price() - F.first(_price()).over(to_date_so_far(w))).alias("_rise"))
 
 
 def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Append ``macd`` and ``macd_signal`` per ticker, exact from its first row."""
-    schema = _append_schema(df, ["macd", "macd_signal"])
-    macd_paths = recursions.macd_paths
-
-    def per_ticker(pdf):
-        pdf = pdf.sort_values("date", kind="stable")
-        line, sig = macd_paths(pdf["adj_close"].to_numpy(dtype="float64"), fast, slow, signal)
-        pdf["macd"] = line
-        pdf["macd_signal"] = sig
-        return pdf
-
-    out = df.groupBy("ticker").applyInPandas(per_ticker, schema)
-    return out.withColumn("macd", nan_to_null("macd")).withColumn(
-        "macd_signal", nan_to_null("macd_signal")
-    )
+    weight = lambda span: 2 / (span + 1)
+    lines = with_smoothing(with_smoothing(with_rise(df), "_rise", "_fast", weight(fast)), "_rise", "_slow", weight(slow))
+    lines = lines.withColumn("macd", F.col("_fast") - F.col("_slow"))
+    return with_smoothing(lines, "macd", "macd_signal", weight(signal)).drop("_row", "_rise", "_fast", "_slow")
 
 
 def macd(panel: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ distributed positions instead of buffering a whole column in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions.columns import is_missing
@@ -18,6 +18,10 @@ from quotewise.sources.tables import PANEL_PRICES, PRICE_FIELDS
 DESCRIBED = ("open", "high", "low", "close", "adj_close", "volume", "daily_return")
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 MAX_LOG_RETURN = 0.5
+#: A sketched rank is off by at most one in so many values.
+SKETCH_ACCURACY = 10_000
+#: Distinct values of a quartile's bracket that are counted up as one piece.
+VALUES_PER_PART = 100_000
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -72,24 +76,22 @@ def ticker_coverage(panel: DataFrame) -> DataFrame:
 
 
 def _long_values(panel: DataFrame, columns=DESCRIBED) -> DataFrame:
-    """(ticker, date, column_name, value) for every non-NULL cell of the described columns."""
+    """(column_name, value) for every non-NULL cell of the described columns."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-    return panel.select("ticker", "date", F.inline(cells)).filter(F.col("value").isNotNull())
+    return panel.select(F.inline(cells)).filter(F.col("value").isNotNull())
 
 
 def describe_prices(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each panel column.
 
     Exact quartiles interpolate linearly at position (count - 1) f of the
-    sorted values; the two neighbours are found by distributed positions.
-    With ``approx_accuracy`` the quartiles come from a quantile sketch whose
-    rank error is at most count / accuracy.
+    sorted values. With ``approx_accuracy`` the quartiles come from a quantile
+    sketch whose rank error is at most count / accuracy.
     """
-    long = _long_values(panel)
     if approx_accuracy is None:
-        # The values feed the moments, a range-partition sample and the
-        # positions; compute them once.
-        long = materialize(long, "describe")
+        # The values feed the moments, the sketch and the selection; compute them once.
+        panel = materialize(panel.select(*DESCRIBED), "describe")
+    long = _long_values(panel)
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
@@ -103,50 +105,50 @@ def describe_prices(panel: DataFrame, approx_accuracy: int | None = None) -> Dat
         )
         quart = qs.select("column_name", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUARTILES)])
     else:
-        quart = _exact_quartiles(long, stats)
+        quart = _exact_quartiles(panel)
     out = stats.join(quart, "column_name")
     return out.select("column_name", F.col("count").cast("long"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def _exact_quartiles(long: DataFrame, stats: DataFrame) -> DataFrame:
-    # Ticker and date break ties, so a value shared by many rows (a zero
-    # volume, a flat day) still spreads over several range partitions.
-    numbered = positions(long, [F.col("value").asc(), F.col("ticker").asc(), F.col("date").asc()], "pos", group="column_name")
-    wanted = stats.select(
-        "column_name",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("q"),
-                        ((F.col("count") - 1) * f).alias("at"),
-                    )
-                    for name, f in QUARTILES
-                ]
-            )
-        ),
-    ).select(
-        "column_name",
-        "q",
-        (F.floor("at") + 1).cast("long").alias("lo_pos"),
-        (F.ceil("at") + 1).cast("long").alias("hi_pos"),
-        (F.col("at") - F.floor("at")).alias("frac"),
-    )
-    # wanted has (columns x quartiles) rows: a fixed, tiny table.
-    want = wanted.withColumnRenamed("column_name", "_want_col")
-    hits = numbered.join(
-        F.broadcast(want),
-        (F.col("column_name") == F.col("_want_col"))
-        & ((F.col("pos") == F.col("lo_pos")) | (F.col("pos") == F.col("hi_pos"))),
-    ).select("column_name", "q", "pos", "lo_pos", "hi_pos", "frac", "value")
-    picked = hits.groupBy("column_name", "q", "frac").agg(
-        F.first(F.when(F.col("pos") == F.col("lo_pos"), F.col("value")), ignorenulls=True).alias("v_lo"),
-        F.first(F.when(F.col("pos") == F.col("hi_pos"), F.col("value")), ignorenulls=True).alias("v_hi"),
-    )
-    valued = picked.select(
-        "column_name", "q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v")
-    )
-    return valued.groupBy("column_name").pivot("q", [n for n, _ in QUARTILES]).agg(F.first("v"))
+def _exact_quartiles(panel: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """column_name, q25, q50 and q75 by selection instead of a sort of all values.
+
+    A quantile sketch gives two values between which a quartile's neighbours
+    must lie. The values below them are only counted; the few between them are
+    numbered.
+    """
+    counts = panel.agg(*(F.count(c).alias(c) for c in DESCRIBED)).first()
+    wanted = [(c, name, (counts[c] - 1) * f, counts[c]) for c in DESCRIBED for name, f in QUARTILES if counts[c]]
+    spark = panel.sparkSession
+    if not wanted:
+        return spark.createDataFrame([], "column_name string, q25 double, q50 double, q75 double")
+
+    def ends(at: float, n: int) -> list[float]:
+        """Shares of the values surely before and surely after position ``at``."""
+        return [max(0.0, at / n - 2 / accuracy - 2 / n), min(1.0, at / n + 2 / accuracy + 3 / n)]
+
+    sketched = [F.percentile_approx(F.col(c).cast("double"), ends(at, n), accuracy) for c, _, at, n in wanted]
+    brackets = [(c, name, at, *bracket) for (c, name, at, _), bracket in zip(wanted, panel.agg(*sketched).first())]
+    below = panel.agg(*(F.count_if(F.col(c) < low) for c, _, _, low, _ in brackets)).first()
+    cells = [
+        F.struct(F.lit(f"{c} {name}").alias("quartile"), F.when(F.col(c).between(low, high), F.col(c).cast("double")).alias("value"))
+        for c, name, _, low, high in brackets
+    ]
+    # Equal values count as one row, so a value that fills a bracket is no burden.
+    inside = panel.select(F.inline(F.array(*cells))).filter("value is not null").groupBy("quartile", "value").agg(F.count(F.lit(1)).alias("n"))
+    inside = positions(inside, [F.asc("value")], "place", group="quartile")
+    part = F.floor(F.col("place") / VALUES_PER_PART)
+    parts = inside.groupBy("quartile", part.alias("part")).agg(F.sum("n").alias("rows"))
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("quartile", "part", F.coalesce(F.sum("rows").over(earlier("quartile").orderBy("part")), F.lit(0)).alias("before"))
+    places = spark.createDataFrame([(f"{c} {name}", c, name, at, n) for (c, name, at, *_), n in zip(brackets, below)], "quartile string, column_name string, q string, at double, below long")
+    started = F.coalesce(F.sum("n").over(earlier("quartile", "part").orderBy("place")), F.lit(0)) + F.col("before") + F.col("below")
+    ranked = inside.withColumn("part", part).join(parts, ["quartile", "part"]).join(places, "quartile").withColumn("start", started)
+    holds = lambda position: F.max(F.when((F.col("start") <= position) & (position < F.col("start") + F.col("n")), F.col("value")))
+    low, high = holds(F.floor("at")), holds(F.ceil("at"))
+    found = ranked.groupBy("column_name", "q", "at").agg(low.alias("low"), high.alias("high"))
+    value = F.col("low") + (F.col("at") - F.floor("at")) * (F.col("high") - F.col("low"))
+    return found.groupBy("column_name").pivot("q", [n for n, _ in QUARTILES]).agg(F.first(value))
 
 
 def dataset_summary(raw: DataFrame, panel: DataFrame, newest) -> DataFrame:

@@ -117,7 +117,8 @@ def return_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
 
 
 def _corr(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
-    return F.when(n >= 2, safe_div(sxy, F.sqrt(sxx * syy)))
+    r = safe_div(sxy, F.sqrt(sxx * syy))
+    return F.when((n >= 2) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_with(panel: DataFrame, benchmark: str = "XCMP") -> DataFrame:

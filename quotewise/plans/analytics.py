@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators import backtest, calendars, cleaning, features, modeling, quality, risk
+from quotewise.operators import backtest, calendars, cleaning, features, forecast_quality, modeling, portfolio, quality, risk
 from quotewise.plans import inputs
 from quotewise.session import materialize
+from quotewise.sources.raw_files import newest_download
 from quotewise.sources.tables import read_table
 
 
@@ -56,6 +57,11 @@ def clean_prices_strict(spark: SparkSession, base_dir: str, universe="all") -> D
     return inputs.clean_prices(spark, base_dir, universe, strict=True)
 
 
+def clean_latest_raw_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean panel of the newest dated download in ``folder``."""
+    return cleaning.clean_panel(newest_download(spark, folder))
+
+
 def _panel(spark, base_dir, universe="all"):
     return inputs.clean_prices(spark, base_dir, universe)
 
@@ -251,9 +257,21 @@ def snapshot_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.snapshot_restatements(inputs.raw_quotes(spark, base_dir))
 
 
+def value_at_risk(spark: SparkSession, base_dir: str, tail_percents: tuple[int, ...] = (5, 1)) -> DataFrame:
+    return portfolio.value_at_risk(_panel(spark, base_dir), tail_percents)
+
+
+def portfolio_risk(spark: SparkSession, base_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
+    return portfolio.portfolio_risk(_panel(spark, base_dir, "watchlist"), weights)
+
+
 # ---- calendars
 
 
+def trading_calendar_audit(spark: SparkSession, base_dir: str, market: str = "XEXA") -> DataFrame:
+    return calendars.trading_calendar_audit(_panel(spark, base_dir), read_table(spark, base_dir, "market_holidays"), market)
+
+
 def resample_business_days(spark: SparkSession, base_dir: str, universe="all") -> DataFrame:
     return calendars.resample_business_days(_panel(spark, base_dir, universe))
 
@@ -286,6 +304,28 @@ def naive_forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.naive_forecast_errors(_grid(spark, base_dir))
 
 
+def baseline_backtest(spark: SparkSession, base_dir: str, weight: float = 0.2) -> DataFrame:
+    return backtest.baseline_backtest(_grid(spark, base_dir), weight)
+
+
+# ---- past forecasts
+
+
+def forecast_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_quality.forecast_scorecard(read_table(spark, base_dir, "forecast_archive"), _panel(spark, base_dir))
+
+
+def forecast_interval_coverage(spark: SparkSession, base_dir: str, forecasts: DataFrame | None = None) -> DataFrame:
+    """Coverage of the archived forecasts, or of ``forecasts``, such as rows of the forecast view."""
+    forecasts = forecasts if forecasts is not None else read_table(spark, base_dir, "forecast_archive")
+    if "forecast_date" not in forecasts.columns:
+        forecasts = forecasts.withColumnRenamed("full_date", "forecast_date")
+    return forecast_quality.forecast_interval_coverage(forecasts, _panel(spark, base_dir))
+
+
+# ---- fitted models
+
+
 def fit_arima_grid(spark: SparkSession, base_dir: str, universe="all") -> DataFrame:
     fits = modeling.fit_arima_grid(_grid(spark, base_dir, universe))
     return fits.drop("converged")

@@ -23,6 +23,7 @@ from quotewise.operators import backtest, calendars, cleaning, features, modelin
 from quotewise.plans import inputs
 from quotewise.session import fresh_dir, materialize
 from quotewise.sources import tables
+from quotewise.sources.csv_files import replace_csv_files
 from quotewise.sources.raw_store import RawStore, long_quotes_from_wide
 from quotewise.sources.versioned import VersionedTables
 
@@ -61,6 +62,10 @@ class Warehouse:
     def dim_ticker(self) -> VersionedTables:
         return VersionedTables(f"{self.root}/dim_ticker")
 
+    @property
+    def dropped_rows(self) -> VersionedTables:
+        return VersionedTables(f"{self.root}/dropped_rows")
+
     @property
     def forecasts(self) -> VersionedTables:
         return VersionedTables(f"{self.root}/forecasts")
@@ -141,10 +146,18 @@ def clean_latest_snapshot(
     return written
 
 
-def read_warehouse_table(spark: SparkSession, warehouse_root: str, area: str, name: str, key: str = "") -> DataFrame | None:
-    """The newest committed version of one warehouse table (e.g. area 'star', name 'fact_daily_prices')."""
-    versions = getattr(Warehouse(warehouse_root), area)
-    return versions.read(spark, name, key)
+#: The area of the warehouse that publishes each table.
+AREAS = {"dim_ticker": "dim_ticker", "dim_date": "star", "fact_daily_prices": "star", "fact_forecasts": "forecasts"}
+
+
+def read_warehouse_table(spark: SparkSession, warehouse_root: str, table: str) -> DataFrame:
+    """The newest published version of one warehouse table; fails when there is none."""
+    if table not in AREAS:
+        raise ValueError(f"the warehouse has no table {table!r}; its tables are {', '.join(AREAS)}")
+    rows = getattr(Warehouse(warehouse_root), AREAS[table]).read(spark, table)
+    if rows is None:
+        raise ValueError(f"the warehouse has not published {table!r} yet")
+    return rows
 
 
 def published_panel(spark: SparkSession, warehouse_root: str, snapshot: dt.date | None = None) -> DataFrame | None:
@@ -183,19 +196,15 @@ def publish_dim_ticker(spark: SparkSession, base_dir: str, warehouse_root: str |
 def scan_warehouse_table(
     spark: SparkSession,
     base_dir: str,
-    warehouse_root: str | None = None,
-    area: str = "dim_ticker",
-    name: str = "dim_ticker",
+    table: str = "dim_ticker",
     columns: tuple[str, ...] = ("ticker_key", "ticker"),
+    warehouse_root: str | None = None,
 ) -> DataFrame:
-    """Chosen columns of a published warehouse table; the ticker dimension is seeded first when missing."""
+    """Chosen columns of a table as last published; the ticker dimension is seeded first when missing."""
     wh = Warehouse.resolve(spark, warehouse_root)
-    if name == "dim_ticker":
+    if table == "dim_ticker":
         _dim_ticker(spark, wh, base_dir)
-    rows = read_warehouse_table(spark, wh.root, area, name)
-    if rows is None:
-        raise ValueError(f"the warehouse has no published table {name!r}")
-    return rows.select(*columns)
+    return read_warehouse_table(spark, wh.root, table).select(*columns)
 
 
 def _dim_ticker(spark: SparkSession, wh: Warehouse, base_dir: str) -> DataFrame:
@@ -266,16 +275,18 @@ def refresh_warehouse(
     return fact
 
 
-def attach_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Panel rows (universe 'all') keyed by an empty-start ticker dimension."""
-    dim = seed_dim_ticker(spark, base_dir)
-    keyed, dropped = warehouse.attach_surrogate_keys(inputs.clean_prices(spark, base_dir), dim)
-    return keyed
-
+def attach_surrogate_keys(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Panel rows (universe 'all') keyed by an empty-start ticker dimension.
 
-def dropped_by_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    dim = seed_dim_ticker(spark, base_dir)
-    return warehouse.attach_surrogate_keys(inputs.clean_prices(spark, base_dir), dim)[1]
+    The dropped rows are counted per ticker in the warehouse's ``dropped_rows``.
+    """
+    wh = Warehouse.resolve(spark, warehouse_root)
+    panel = materialize(inputs.clean_prices(spark, base_dir), "panel")
+    keyed, dropped = warehouse.attach_surrogate_keys(panel, seed_dim_ticker(spark, base_dir))
+    folder = wh.dropped_rows.publish(spark, {"dropped_rows": dropped})
+    tickers, rows = spark.read.parquet(f"{folder}/dropped_rows").agg(F.count(F.lit(1)), F.sum("dropped_rows")).first()
+    log.info("%s rows of %s tickers outside the dimension were dropped; see %s", rows or 0, tickers, folder)
+    return keyed
 
 
 def _gated_star(spark: SparkSession, base_dir: str):
@@ -455,12 +466,18 @@ def backtest_arima_job(spark: SparkSession, base_dir: str, warehouse_root: str |
     return spark.read.parquet(f"{folder}/backtest_results")
 
 
-def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.backtest_summary(backtest_arima_job(spark, base_dir))
+def _published_backtest(spark: SparkSession, base_dir: str, warehouse_root: str | None) -> DataFrame:
+    """The warehouse's newest backtest; without one, the backtest is run and published."""
+    published = Warehouse(warehouse_root).backtests.read(spark, "backtest_results") if warehouse_root else None
+    return published if published is not None else backtest_arima_job(spark, base_dir, warehouse_root)
+
+
+def backtest_summary(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return backtest.backtest_summary(_published_backtest(spark, base_dir, warehouse_root))
 
 
-def backtest_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.backtest_overall(backtest_arima_job(spark, base_dir))
+def backtest_overall(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return backtest.backtest_overall(_published_backtest(spark, base_dir, warehouse_root))
 
 
 # ---------------------------------------------------------- feature tables
@@ -503,7 +520,7 @@ def export_csv(spark: SparkSession, df: DataFrame, name: str, warehouse_root: st
     return f"{staged[2]}/{name}"
 
 
-def read_prices_csv(spark: SparkSession, folder: str, schema=tables.PANEL) -> DataFrame:
+def read_prices_csv(spark: SparkSession, folder: str | list[str], schema=tables.PANEL) -> DataFrame:
     """Read a price CSV under the declared schema; a malformed row fails the read."""
     return (
         spark.read.schema(schema)
@@ -527,26 +544,24 @@ def latest_export(spark: SparkSession, name: str, warehouse_root: str) -> str:
 
 EXPORTS = {
     "clean_prices": lambda spark, base_dir, root: inputs.clean_prices(spark, base_dir).orderBy("ticker", "date"),
-    "feature_table": lambda spark, base_dir, root: build_feature_table(spark, base_dir, root).orderBy("ticker", "date"),
-    "backtest": lambda spark, base_dir, root: backtest_arima_job(spark, base_dir, root).orderBy("ticker", "fold"),
+    "feature_table": lambda spark, base_dir, root: build_feature_table(spark, base_dir, warehouse_root=root).orderBy("ticker", "date"),
+    "backtest": lambda spark, base_dir, root: backtest_arima_job(spark, base_dir, root).orderBy("ticker", "cutoff_date"),
 }
 
 
 def export_table(
-    spark: SparkSession, base_dir: str, warehouse_root: str | None = None, table: str = "clean_prices", folder: str | None = None
+    spark: SparkSession, base_dir: str, table: str = "clean_prices", folder: str | None = None, warehouse_root: str | None = None
 ) -> DataFrame:
-    """Export a table of ``EXPORTS`` as CSV and read it back with its schema.
+    """Export a table of ``EXPORTS`` as CSV files in ``folder`` and read them back with its schema.
 
-    ``folder`` takes the exports (default: the warehouse's export area). The
-    order is a range-partitioned sort, so the files come out in order
-    without funnelling rows through one task.
+    The new files take the places of the table's previous export. The order is
+    a range-partitioned sort, so the files come out in order without
+    funnelling rows through one task.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
     rows = EXPORTS[table](spark, base_dir, wh.root)
-    target = VersionedTables(folder) if folder else wh.exports
-    staged = target.stage(spark, {table: rows}, key=table, fmt="csv", options=CSV_OPTIONS)
-    target.commit(spark, staged)
-    return read_prices_csv(spark, f"{staged[2]}/{table}", rows.schema)
+    files = replace_csv_files(rows, table, folder or f"{wh.root}/csv", CSV_OPTIONS)
+    return read_prices_csv(spark, files, rows.schema)
 
 
 def scan_prices_csv(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -714,6 +714,104 @@ UNION ALL SELECT 'Historical end', e, 'PASS' FROM cm
 """
 
 
+VALUE_AT_RISK_SQL = CLEAN_PANEL + """,
+l AS (
+  SELECT ticker, 100 * (1 - exp(daily_return)) AS loss,
+    row_number() OVER (PARTITION BY ticker ORDER BY daily_return NULLS LAST) AS place
+  FROM panel
+),
+n AS (SELECT ticker, count(loss) AS n_days FROM l GROUP BY ticker),
+k AS (SELECT ticker, tail, n_days, (tail * n_days + 99) // 100 AS k FROM n, (VALUES (5), (1)) AS t(tail))
+SELECT k.ticker, tail::INT AS tail_percent, n_days,
+  max(loss) FILTER (WHERE place = k) AS value_at_risk_pct, avg(loss) FILTER (WHERE place <= k) AS expected_shortfall_pct
+FROM k JOIN l ON l.ticker = k.ticker GROUP BY ALL
+"""
+
+PORTFOLIO_RISK_SQL = WATCHLIST_PANEL + """,
+t AS (SELECT count(DISTINCT ticker) AS n FROM panel),
+r AS (SELECT ticker, date, exp(daily_return) - 1 AS r FROM panel),
+days AS (SELECT date, sum(r / n) AS p FROM r, t GROUP BY date, n HAVING count(r) = n)
+SELECT r.ticker, 1.0::DOUBLE / n AS weight, count(p) AS n_days,
+  stddev_samp(r) FILTER (WHERE p IS NOT NULL) * sqrt(252) AS volatility,
+  (SELECT stddev_samp(p) * sqrt(252) FROM days) AS portfolio_volatility,
+  covar_samp(r, p) / n / (SELECT var_samp(p) FROM days) AS risk_share
+FROM r CROSS JOIN t LEFT JOIN days USING (date) GROUP BY r.ticker, n
+"""
+
+TRADING_CALENDAR_AUDIT_SQL = CLEAN_PANEL + """,
+days AS (
+  SELECT ticker, CAST(g AS DATE) AS date
+  FROM (SELECT ticker, min(date) AS lo, max(date) AS hi FROM panel GROUP BY ticker),
+    generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY) AS t(g)
+),
+marked AS (
+  SELECT d.ticker, d.date, p.adj_close, p.date IS NOT NULL AS present,
+    isodow(d.date) > 5 OR d.date IN (SELECT holiday_date FROM market_holidays WHERE market = 'XEXA') AS closed
+  FROM days d LEFT JOIN panel p ON p.ticker = d.ticker AND p.date = d.date
+)
+SELECT ticker, date, CASE WHEN present THEN 'closed day' ELSE 'missing session' END AS issue, adj_close
+FROM marked WHERE present = closed
+"""
+
+FORECAST_SCORECARD_SQL = CLEAN_PANEL + """,
+base AS (
+  SELECT ticker, run_date, forecast_date, arg_max(forecast_value, archive_id)::DOUBLE AS b
+  FROM forecast_archive WHERE model_name = 'NAIVE' AND forecast_value IS NOT NULL GROUP BY ALL
+),
+s AS (
+  SELECT f.ticker, f.run_date, f.model_name, f.forecast_value::DOUBLE AS f, b, p.adj_close AS a
+  FROM forecast_archive f JOIN base USING (ticker, run_date, forecast_date)
+  JOIN panel p ON p.ticker = f.ticker AND p.date = f.forecast_date
+  WHERE f.model_name <> 'NAIVE' AND f.forecast_value IS NOT NULL AND p.adj_close > 0
+)
+SELECT ticker, run_date, model_name, count(*) AS n_scored,
+  sqrt(avg((a - f) ** 2)) AS model_rmse, sqrt(avg((a - b) ** 2)) AS naive_rmse,
+  100 * avg(abs(a - f) / a) AS model_mape, 100 * avg(abs(a - b) / a) AS naive_mape,
+  1 - sqrt(avg((a - f) ** 2)) / nullif(sqrt(avg((a - b) ** 2)), 0) AS skill_vs_naive
+FROM s GROUP BY ALL
+"""
+
+FORECAST_INTERVAL_COVERAGE_SQL = CLEAN_PANEL + """,
+j AS (
+  SELECT f.model_name, f.ticker, lower_bound::DOUBLE AS lo, upper_bound::DOUBLE AS hi, p.adj_close AS a
+  FROM forecast_archive f LEFT JOIN panel p ON p.ticker = f.ticker AND p.date = f.forecast_date
+)
+SELECT model_name, ticker, count(lo + hi + a) AS n_judged, count(*) FILTER (WHERE lo <= a AND a <= hi) AS n_inside,
+  count(*) FILTER (WHERE lo <= a AND a <= hi) / nullif(count(lo + hi + a), 0) AS coverage
+FROM j GROUP BY ALL
+"""
+
+BASELINE_BACKTEST_SQL = CLEAN_PANEL + _WEEKDAY_GRID + """,
+cuts AS (
+  SELECT ticker, ((n - 30 - rn) // 100) AS fold, rn AS cut, p AS last
+  FROM num
+  WHERE n - 30 - rn >= 0 AND (n - 30 - rn) % 100 = 0 AND (n - 30 - rn) // 100 < 5 AND rn >= 100
+),
+known AS (
+  SELECT c.ticker, c.fold, c.cut, c.last, min(k.p) FILTER (WHERE k.rn = 1) AS first,
+    list_reduce(list(k.p ORDER BY k.rn), lambda s, x: 0.2::DOUBLE * x + 0.8::DOUBLE * s) AS smooth
+  FROM cuts c JOIN num k ON k.ticker = c.ticker AND k.rn <= c.cut GROUP BY ALL
+),
+steps AS (
+  SELECT k.*, t.rn - k.cut AS step, t.p AS actual FROM known k JOIN num t ON t.ticker = k.ticker AND t.rn > k.cut AND t.rn <= k.cut + 30
+),
+g AS (
+  SELECT *, 'drift' AS model, last + step * (last - first) / (cut - 1) AS guess FROM steps
+  UNION ALL SELECT *, 'smoothing', smooth FROM steps
+),
+sides AS (
+  SELECT *, CASE WHEN abs(guess - last) > last * 1e-9 THEN sign(guess - last) ELSE 0 END AS gs,
+    CASE WHEN abs(actual - last) > last * 1e-9 THEN sign(actual - last) ELSE 0 END AS acs
+  FROM g
+)
+SELECT ticker, fold::INT AS fold, model, sqrt(avg((actual - guess) ** 2)) AS rmse,
+  CASE WHEN count(*) FILTER (WHERE actual = 0) = 0 THEN 100 * avg(abs((actual - guess) / actual)) END AS mape,
+  1 - sqrt(avg((actual - guess) ** 2)) / nullif(sqrt(avg((actual - last) ** 2)), 0) AS skill_vs_naive,
+  count(*) FILTER (WHERE gs <> 0 AND acs <> 0) AS direction_steps, count(*) FILTER (WHERE gs <> 0 AND gs = acs) AS direction_hits
+FROM sides GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -775,4 +873,10 @@ def reference_sql() -> dict[str, str]:
         "stream_quality_counts": STREAM_QUALITY_COUNTS_SQL,
         "drawdown_episodes": DRAWDOWN_EPISODES_SQL,
         "snapshot_restatements": SNAPSHOT_RESTATEMENTS_SQL,
+        "value_at_risk": VALUE_AT_RISK_SQL,
+        "portfolio_risk": PORTFOLIO_RISK_SQL,
+        "trading_calendar_audit": TRADING_CALENDAR_AUDIT_SQL,
+        "forecast_scorecard": FORECAST_SCORECARD_SQL,
+        "forecast_interval_coverage": FORECAST_INTERVAL_COVERAGE_SQL,
+        "baseline_backtest": BASELINE_BACKTEST_SQL,
     }

@@ -27,12 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = fallback
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -73,6 +73,19 @@ STORED_FORECASTS = T.StructType(
     ]
 )
 
+FORECAST_ARCHIVE = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("forecast_date", T.DateType()),
+        T.StructField("forecast_value", T.DecimalType(12, 4)),
+        T.StructField("lower_bound", T.DecimalType(12, 4)),
+        T.StructField("upper_bound", T.DecimalType(12, 4)),
+    ]
+)
+
 # One bar of the wide vendor download: the field names as the vendor sends them.
 BAR = T.StructType(
     [
@@ -106,6 +119,7 @@ SCHEMAS = {
     "watchlist": WATCHLIST,
     "market_holidays": MARKET_HOLIDAYS,
     "stored_forecasts": STORED_FORECASTS,
+    "forecast_archive": FORECAST_ARCHIVE,
 }
 
 

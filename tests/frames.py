@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_quotes", "securities", "watchlist", "wide_quotes", "market_holidays", "stored_forecasts")
+TABLES = ("raw_quotes", "securities", "watchlist", "wide_quotes", "market_holidays", "stored_forecasts", "forecast_archive")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -55,3 +55,17 @@ def test_landing_matches_a_pandas_unpivot(spark):
     positions = {t: i for i, t in enumerate(tickers)}
     keys = list(zip(order["quote_date"], order["ticker"].map(positions)))
     assert keys == sorted(keys)
+
+
+def test_quartiles_are_selected_exactly(spark):
+    import numpy as np
+
+    from quotewise.operators import quality
+
+    rng = np.random.default_rng(3)
+    for size, accuracy in ((1, 100), (2, 100), (6, 100), (5000, 20), (5003, 100)):
+        columns = {c: rng.normal(size=size).round(k % 4) for k, c in enumerate(quality.DESCRIBED)}
+        columns["volume"] = np.where(rng.random(size) < 0.6, 0.0, columns["open"])
+        frame = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values())], ", ".join(f"{c} double" for c in columns))
+        for r in quality._exact_quartiles(frame.repartition(3), accuracy).collect():
+            assert np.allclose([r.q25, r.q50, r.q75], np.quantile(columns[r.column_name], [0.25, 0.5, 0.75]), rtol=1e-12)

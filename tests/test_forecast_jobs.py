@@ -24,7 +24,7 @@ def test_arima_forecasts_replace_only_their_model(spark, base):
     assert len(rows) == 300
     assert all(r["lower_bound"] <= r["forecast_value"] <= r["upper_bound"] for r in rows)
     assert {r["model_name"] for r in rows} == {"ARIMA"}
-    store = jobs.read_warehouse_table(spark, wh, "forecasts", "fact_forecasts")
+    store = jobs.read_warehouse_table(spark, wh, "fact_forecasts")
     stored = read_table(spark, base, "stored_forecasts")
     others_before = sorted(stored.filter(F.col("model_name") != "ARIMA").collect())
     others_after = sorted(store.filter(F.col("model_name") != "ARIMA").collect())
