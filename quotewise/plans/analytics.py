@@ -327,8 +327,7 @@ def forecast_interval_coverage(spark: SparkSession, base_dir: str, forecasts: Da
 
 
 def fit_arima_grid(spark: SparkSession, base_dir: str, universe="all") -> DataFrame:
-    fits = modeling.fit_arima_grid(_grid(spark, base_dir, universe))
-    return fits.drop("converged")
+    return modeling.fit_arima_grid(_grid(spark, base_dir, universe))
 
 
 def select_arima_order(spark: SparkSession, base_dir: str, universe="all") -> DataFrame:
