@@ -130,10 +130,11 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel | N
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id, lang_pred, score and ambiguous for every document row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values: executors may not have this module.
+    shared = docs.sparkSession.sparkContext.broadcast(None if model is None else tuple(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = None if shared.value is None else LanguageModel(*shared.value)
         for whole in batches:
             for batch in byte_slices(whole, "text", 2 << 20):
                 column = batch.column("text")

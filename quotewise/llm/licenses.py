@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,7 +170,6 @@ class TokenAutomaton:
         return False
 
 
-@cache
 def _compiled() -> tuple[dict, dict, np.ndarray]:
     phrases = {label: [np.uint64(word_hash(w)) for w in p.split()] for label, p in PHRASES.items()}
     templates = {label: [TokenAutomaton(t) for _, t in forms] for label, forms in TEMPLATES.items()}
