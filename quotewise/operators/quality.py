@@ -127,15 +127,18 @@ def _exact_quartiles(panel: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataF
         """Shares of the values surely before and surely after position ``at``."""
         return [max(0.0, at / n - 2 / accuracy - 2 / n), min(1.0, at / n + 2 / accuracy + 3 / n)]
 
-    sketched = [F.percentile_approx(F.col(c).cast("double"), ends(at, n), accuracy) for c, _, at, n in wanted]
-    brackets = [(c, name, at, *bracket) for (c, name, at, _), bracket in zip(wanted, panel.agg(*sketched).first())]
+    shares = {c: [end for k, _, at, n in wanted if k == c for end in ends(at, n)] for c in DESCRIBED if counts[c]}
+    sketched = panel.agg(*(F.percentile_approx(F.col(c).cast("double"), share, accuracy) for c, share in shares.items())).first()
+    bounds = [value for column in sketched for value in column]
+    brackets = [(c, name, at, *bounds[2 * k : 2 * k + 2]) for k, (c, name, at, _) in enumerate(wanted)]
     below = panel.agg(*(F.count_if(F.col(c) < low) for c, _, _, low, _ in brackets)).first()
     cells = [
         F.struct(F.lit(f"{c} {name}").alias("quartile"), F.when(F.col(c).between(low, high), F.col(c).cast("double")).alias("value"))
         for c, name, _, low, high in brackets
     ]
     # Equal values count as one row, so a value that fills a bracket is no burden.
-    inside = panel.select(F.inline(F.array(*cells))).filter("value is not null").groupBy("quartile", "value").agg(F.count(F.lit(1)).alias("n"))
+    bracketed = F.filter(F.array(*cells), lambda cell: cell["value"].isNotNull())
+    inside = panel.select(F.inline(bracketed)).groupBy("quartile", "value").agg(F.count(F.lit(1)).alias("n"))
     inside = positions(inside, [F.asc("value")], "place", group="quartile")
     part = F.floor(F.col("place") / VALUES_PER_PART)
     parts = inside.groupBy("quartile", part.alias("part")).agg(F.sum("n").alias("rows"))
