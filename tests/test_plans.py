@@ -26,10 +26,10 @@ def test_feature_table_shuffles_twice(spark):
     plan = plan_text(features.feature_table(panel))
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     # One shuffle for the first-landed dedupe on (date, ticker), one by ticker
-    # shared by every window and the EMA step; the watchlist is broadcast.
+    # shared by every window, moving averages included; the watchlist is broadcast.
     assert len(shuffles) == 2, plan
     assert shuffles[0].startswith("ticker") and shuffles[1].startswith("date"), shuffles
-    assert "FlatMapGroupsInPandas" in plan
+    assert "Python" not in plan and "Pandas" not in plan
     assert "BroadcastHashJoin" in plan
 
 
