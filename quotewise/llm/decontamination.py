@@ -183,5 +183,7 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that hold no benchmark passage, with their columns."""
-    hit = contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).filter("contaminated")
-    return docs.join(hit.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = benchmark_passages(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).filter(F.size("spans") > 0)
+    hit = found.select(F.col("doc_id").alias("_hit_id"), F.col("text_id").alias("_hit_text")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_hit_text"))
+    return docs.join(hit, same, "left_anti").select(docs.columns)

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 PIECE = r"\S{1,12}"
 BINS = 64
-#: Low bits of packed hashes that hold a position; later positions of longer texts wrap around.
-POSITION_BITS = 24
+#: Low bits of packed hashes that hold a position; no string has more pieces.
+POSITION_BITS = 31
 _POSITION = (1 << POSITION_BITS) - 1
-#: A hash has its bin (6 bits) above 32 further bits.
-BIN_SHIFT = 32
+#: A hash has its bin (6 bits) above 26 further bits.
+BIN_SHIFT = 26
 _HASH = BINS * (1 << BIN_SHIFT) - 1
 
 

@@ -9,7 +9,7 @@ import corpus_pipeline
 import pytest
 from rows import documents, prose
 
-from quotewise.llm import lines, mixing, near_duplicates, toxicity
+from quotewise.llm import decontamination, lines, mixing, near_duplicates, toxicity
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "sketch"]
 FOOTER = "Subscribe to our weekly letter"
@@ -50,6 +50,13 @@ def test_stages_keep_all_columns_and_rows_without_an_id(spark, corpus):
         assert stage(spark, docs.filter("doc_id < 0"), corpus).count() == 0
 
 
+def test_benchmark_passages_go_without_an_id_too(spark, corpus):
+    rows = [(None, f"{prose(905, 9)} {prose(900, 40)}", "a"), (None, prose(906, 50), "a"), (7, None, "a")]
+    docs = documents(spark, rows).withColumnRenamed("sketch", "text_id")
+    left = decontamination.without_benchmark_passages(spark, docs, corpus)
+    assert sorted(str(r.text) for r in left.collect()) == sorted(map(str, (rows[1][1], None))) and left.columns == docs.columns
+
+
 def test_no_text_is_shuffled_to_drop_toxic_documents(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     plan = toxicity.without_toxic_documents(spark, docs, corpus)._jdf.queryExecution().executedPlan().toString()
