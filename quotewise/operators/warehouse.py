@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotewise.functions.columns import date_key, to_date_so_far
+from quotewise.functions.ranking import positions
 from quotewise.sources.tables import PANEL_PRICES
 
 PRICE = T.DecimalType(12, 4)
@@ -57,6 +58,44 @@ def seed_dim_ticker(current: DataFrame | None, watchlist: DataFrame) -> tuple[Da
     return dim_ticker_from_watchlist(watchlist), True
 
 
+def extend_dim_ticker(dim_ticker: DataFrame, securities: DataFrame) -> DataFrame:
+    """The dimension with every further security added under new keys.
+
+    Existing rows stay as they are. New tickers are numbered on from the
+    greatest key in code-point order. Of a ticker's repeated securities the
+    latest updated one counts. Names too long for their column are cut;
+    tickers too long for theirs stay out.
+    """
+    fits = securities.filter(F.col("ticker").isNotNull() & (F.char_length("ticker") <= TICKER_MAX))
+    cut = [F.substring(c, 1, n).alias(c) for c, n in (("company_name", COMPANY_NAME_MAX), ("sector", SECTOR_MAX), ("industry", INDUSTRY_MAX))]
+    newest = fits.groupBy("ticker").agg(F.max_by(F.struct(*cut), F.struct("updated_at", "security_id")).alias("s"))
+    added = positions(newest.join(dim_ticker, "ticker", "left_anti").select("ticker", "s.*"), [F.asc("ticker")], "n")
+    top = dim_ticker.agg(F.max("ticker_key")).first()[0] or 0
+    return dim_ticker.unionByName(added.select((F.col("n") + top).cast("int").alias("ticker_key"), "ticker", "company_name", "sector", "industry"))
+
+
+def suspect_tickers(panel: DataFrame, dim_ticker: DataFrame, first: str, last: str, max_return: float = 0.5) -> DataFrame:
+    """Tickers that the price fact can't take, with their reasons and number of rows.
+
+    ``first`` and ``last`` are the ends of the date dimension.
+    """
+    misfit = F.lit(False)
+    for c in PANEL_PRICES:
+        misfit = misfit | (F.col(c).isNotNull() & F.col(c).try_cast(PRICE).isNull())
+    faults = {
+        "price not above zero": ~(F.col("adj_close") > 0),
+        "return too large": F.abs("daily_return") >= max_return,
+        "price too large": misfit,
+        "date outside the calendar": ~F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")),
+    }
+    found = [F.when(F.count_if(fault) > 0, F.lit(reason)) for reason, fault in faults.items()]
+    per_ticker = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"), F.array(*found).alias("found"))
+    known = per_ticker.join(dim_ticker.select("ticker", "ticker_key"), "ticker", "left")
+    unknown = F.when(F.col("ticker_key").isNull(), F.lit("not in the ticker dimension"))
+    reasons = known.select("ticker", "rows", F.array_compact(F.concat(F.array(unknown), "found")).alias("reasons"))
+    return reasons.filter(F.size("reasons") > 0)
+
+
 def attach_surrogate_keys(panel: DataFrame, dim_ticker: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(keyed rows, dropped rows per ticker) for a panel and the ticker dimension.
 

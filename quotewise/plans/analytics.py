@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators import backtest, calendars, cleaning, features, forecast_quality, modeling, portfolio, quality, risk
+from quotewise.operators import backtest, calendars, cleaning, features, forecast_quality, modeling, portfolio, quality, return_model, risk
 from quotewise.plans import inputs
 from quotewise.session import materialize
 from quotewise.sources.raw_files import newest_download
@@ -265,6 +265,14 @@ def portfolio_risk(spark: SparkSession, base_dir: str, weights: dict[str, float]
     return portfolio.portfolio_risk(_panel(spark, base_dir, "watchlist"), weights)
 
 
+def diversification_candidates(spark: SparkSession, base_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
+    return portfolio.diversification_candidates(_panel(spark, base_dir), inputs.watchlist(spark, base_dir), weights)
+
+
+def risk_attribution(spark: SparkSession, base_dir: str, benchmark: str = "XCMP") -> DataFrame:
+    return portfolio.risk_attribution(_panel(spark, base_dir), read_table(spark, base_dir, "securities"), benchmark)
+
+
 # ---- calendars
 
 
@@ -326,6 +334,11 @@ def forecast_interval_coverage(spark: SparkSession, base_dir: str, forecasts: Da
 # ---- fitted models
 
 
+def return_model_backtest(spark: SparkSession, base_dir: str, model_inputs: tuple[str, ...] = return_model.INPUTS) -> DataFrame:
+    """Next-day returns predicted by a linear model over all tickers, retrained every year."""
+    return return_model.yearly_backtest(features.feature_table(_panel(spark, base_dir)), model_inputs)
+
+
 def fit_arima_grid(spark: SparkSession, base_dir: str, universe="all") -> DataFrame:
     return modeling.fit_arima_grid(_grid(spark, base_dir, universe))
 

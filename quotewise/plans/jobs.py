@@ -154,7 +154,8 @@ def read_warehouse_table(spark: SparkSession, warehouse_root: str, table: str) -
     """The newest published version of one warehouse table; fails when there is none."""
     if table not in AREAS:
         raise ValueError(f"the warehouse has no table {table!r}; its tables are {', '.join(AREAS)}")
-    rows = getattr(Warehouse(warehouse_root), AREAS[table]).read(spark, table)
+    wh = Warehouse(warehouse_root)
+    rows = _published_dim_ticker(spark, wh) if table == "dim_ticker" else getattr(wh, AREAS[table]).read(spark, table)
     if rows is None:
         raise ValueError(f"the warehouse has not published {table!r} yet")
     return rows
@@ -207,8 +208,14 @@ def scan_warehouse_table(
     return read_warehouse_table(spark, wh.root, table).select(*columns)
 
 
+def _published_dim_ticker(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """The ticker dimension as loaded last with a price fact, else as seeded; None if absent."""
+    loaded = wh.star.read(spark, "dim_ticker")
+    return loaded if loaded is not None else wh.dim_ticker.read(spark, "dim_ticker")
+
+
 def _dim_ticker(spark: SparkSession, wh: Warehouse, base_dir: str) -> DataFrame:
-    current = wh.dim_ticker.read(spark, "dim_ticker")
+    current = _published_dim_ticker(spark, wh)
     rows, write = warehouse.seed_dim_ticker(current, inputs.watchlist(spark, base_dir))
     if write:
         _stop_on(warehouse.dimension_violations(rows), "ticker dimension")
@@ -217,31 +224,58 @@ def _dim_ticker(spark: SparkSession, wh: Warehouse, base_dir: str) -> DataFrame:
     return rows
 
 
+def _publish_star(spark: SparkSession, wh: Warehouse, dim_ticker: DataFrame, keyed: DataFrame, report: dict[str, DataFrame]) -> DataFrame:
+    """Publish dimensions, price fact and a report together, or nothing; returns the fact.
+
+    Key, not-null and reference rules are checked on the staged fact before
+    the commit. Trading days are flagged from its dates; no flag is cleared.
+    """
+    previous = wh.star.read(spark, "dim_date")
+    dim_date = previous if previous is not None else calendars.build_dim_date(spark)
+    staged = wh.star.stage(spark, {"dim_ticker": dim_ticker, "fact_daily_prices": warehouse.fact_daily_prices(keyed), **report})
+    written = spark.read.parquet(f"{staged[2]}/fact_daily_prices")
+    flagged = warehouse.flag_trading_days(dim_date, written)
+    flagged.write.mode("errorifexists").parquet(f"{staged[2]}/dim_date")
+    bad = warehouse.fact_violations(written, spark.read.parquet(f"{staged[2]}/dim_date"), dim_ticker)
+    _stop_on(bad, "price fact")
+    wh.star.commit(spark, staged)
+    return written
+
+
 def load_star_schema(
     spark: SparkSession, base_dir: str, warehouse_root: str | None = None, panel: DataFrame | None = None
 ) -> DataFrame:
     """Publish the price fact and the flagged calendar together; returns the fact.
 
     The panel defaults to a fresh run of ``clean_latest_snapshot``, whose
-    gates stop the load. Key, not-null and reference rules are checked on
-    the staged fact before the commit.
+    gates stop the load.
     """
     wh = Warehouse.resolve(spark, warehouse_root)
     if panel is None:
         panel = clean_latest_snapshot(spark, base_dir, wh.root)
     dim_ticker = _dim_ticker(spark, wh, base_dir)
     keyed, dropped = warehouse.attach_surrogate_keys(panel, dim_ticker)
-    fact = warehouse.fact_daily_prices(keyed)
-    previous = wh.star.read(spark, "dim_date")
-    dim_date = previous if previous is not None else calendars.build_dim_date(spark)
-    staged = wh.star.stage(spark, {"fact_daily_prices": fact, "dropped_rows": dropped})
-    written = spark.read.parquet(f"{staged[2]}/fact_daily_prices")
-    flagged = warehouse.flag_trading_days(dim_date, written)
-    flagged.write.mode("errorifexists").parquet(f"{staged[2]}/dim_date")
-    bad = warehouse.fact_violations(written, spark.read.parquet(f"{staged[2]}/dim_date"), dim_ticker)
-    _stop_on(bad, "price fact")
-    wh.star.commit(spark, staged)
-    return written
+    return _publish_star(spark, wh, dim_ticker, keyed, {"dropped_rows": dropped})
+
+
+def load_universe_warehouse(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load every ticker of the newest snapshot into the star schema; returns the price fact.
+
+    New securities join the ticker dimension. A suspect ticker is held back
+    with all its rows and never stops the load or changes another ticker; the
+    published table ``held_back`` names it with its reasons.
+    """
+    wh = Warehouse.resolve(spark, warehouse_root)
+    seeded, _ = warehouse.seed_dim_ticker(_published_dim_ticker(spark, wh), inputs.watchlist(spark, base_dir))
+    dim_ticker = materialize(warehouse.extend_dim_ticker(seeded, tables.read_table(spark, base_dir, "securities")), "dim-ticker")
+    _stop_on(warehouse.dimension_violations(dim_ticker), "ticker dimension")
+    panel = materialize(inputs.clean_prices(spark, base_dir), "panel")
+    suspects = warehouse.suspect_tickers(panel, dim_ticker, calendars.DIM_DATE_START, calendars.DIM_DATE_END)
+    held_back = materialize(suspects, "held-back")
+    keyed, _ = warehouse.attach_surrogate_keys(panel, dim_ticker.join(held_back, "ticker", "left_anti"))
+    fact = _publish_star(spark, wh, dim_ticker, keyed, {"held_back": held_back})
+    log.info("%s tickers were held back; see held_back beside the price fact", held_back.count())
+    return fact
 
 
 def refresh_warehouse(

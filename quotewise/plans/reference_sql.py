@@ -812,6 +812,76 @@ FROM sides GROUP BY ALL
 """
 
 
+DIVERSIFICATION_CANDIDATES_SQL = CLEAN_PANEL + """,
+r AS (SELECT ticker, date, exp(daily_return) - 1 AS r FROM panel),
+held AS (SELECT * FROM r WHERE ticker IN (SELECT ticker FROM watchlist)),
+days AS (
+  SELECT date, avg(r) AS p FROM held GROUP BY date
+  HAVING count(r) = (SELECT count(DISTINCT ticker) FROM held)
+),
+m AS (
+  SELECT ticker, count(p) AS n_days, var_samp(p) AS own, var_samp(r) AS other, covar_samp(p, r) AS shared
+  FROM (
+    SELECT r.ticker, CASE WHEN r.r IS NOT NULL THEN p END AS p, CASE WHEN p IS NOT NULL THEN r.r END AS r
+    FROM r LEFT JOIN days USING (date) WHERE r.ticker NOT IN (SELECT ticker FROM watchlist)
+  ) GROUP BY ticker
+),
+w AS (
+  SELECT *, CASE WHEN n_days < 3 THEN NULL WHEN own + other - 2 * shared < 1e-20 THEN 0.0
+    ELSE greatest(0, least(1, (own - shared) / (own + other - 2 * shared))) END AS w
+  FROM m
+)
+SELECT ticker, n_days, CASE WHEN n_days >= 3 THEN sqrt(own * 252) END AS portfolio_volatility, w AS best_weight,
+  sqrt(252 * ((1 - w) ** 2 * own + 2 * w * (1 - w) * shared + w ** 2 * other)) AS best_volatility
+FROM w
+"""
+
+RISK_ATTRIBUTION_SQL = CLEAN_PANEL + """,
+sectors AS (
+  SELECT ticker, sector FROM securities QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY updated_at DESC, security_id DESC) = 1
+),
+r AS (SELECT p.ticker, date, daily_return AS y, sector FROM panel p LEFT JOIN sectors s ON p.ticker = s.ticker),
+peers AS (
+  SELECT a.ticker, a.date, avg(b.y) AS s FROM r a JOIN r b
+  ON a.sector = b.sector AND a.date = b.date AND a.ticker <> b.ticker AND b.ticker <> 'XCMP' GROUP BY ALL
+),
+d AS (
+  SELECT r.ticker, r.y, m.y AS m, s
+  FROM r JOIN r m ON m.ticker = 'XCMP' AND m.date = r.date JOIN peers p ON p.ticker = r.ticker AND p.date = r.date
+  WHERE r.y IS NOT NULL AND m.y IS NOT NULL AND s IS NOT NULL
+),
+c AS (SELECT ticker, count(*) AS n_days, var_pop(y) AS yy, corr(y, m) AS ym, corr(y, s) AS ys, corr(m, s) AS ms FROM d GROUP BY ticker),
+parts AS (
+  SELECT ticker, n_days, CASE WHEN n_days >= 4 AND yy > 1e-28 THEN ym ** 2 END AS market,
+    (ym ** 2 + ys ** 2 - 2 * ym * ys * ms) / (1 - ms ** 2) AS fitted
+  FROM c
+)
+SELECT t.ticker, coalesce(n_days, 0) AS n_days, market AS market_part,
+  CASE WHEN market IS NOT NULL THEN fitted - market END AS sector_part, CASE WHEN market IS NOT NULL THEN 1 - fitted END AS own_part
+FROM (SELECT DISTINCT ticker FROM panel WHERE ticker <> 'XCMP') t LEFT JOIN parts USING (ticker)
+"""
+
+LOAD_UNIVERSE_WAREHOUSE_SQL = CLEAN_PANEL + """,
+keys AS (
+  SELECT ticker, list_position AS ticker_key FROM watchlist
+  UNION ALL
+  SELECT ticker, (SELECT max(list_position) FROM watchlist) + row_number() OVER (ORDER BY ticker)
+  FROM (SELECT DISTINCT ticker FROM securities WHERE length(ticker) <= 10 AND ticker NOT IN (SELECT ticker FROM watchlist))
+),
+suspect AS (
+  SELECT DISTINCT ticker FROM panel
+  WHERE NOT adj_close > 0 OR abs(daily_return) >= 0.5 OR NOT date BETWEEN DATE '2018-01-01' AND DATE '2027-12-31'
+    OR abs(round(greatest(open, high, low, close, adj_close), 4)) >= 1e8 OR abs(round(least(open, high, low, close, adj_close), 4)) >= 1e8
+),
+loaded AS (SELECT * FROM panel JOIN keys USING (ticker) WHERE ticker NOT IN (SELECT ticker FROM suspect))
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, ticker_key::INT AS ticker_key,
+  TRY_CAST(open AS DECIMAL(12,4)) AS open, TRY_CAST(high AS DECIMAL(12,4)) AS high, TRY_CAST(low AS DECIMAL(12,4)) AS low,
+  TRY_CAST(close AS DECIMAL(12,4)) AS close, TRY_CAST(adj_close AS DECIMAL(12,4)) AS adj_close, volume,
+  TRY_CAST(daily_return AS DECIMAL(10,6)) AS daily_return
+FROM loaded
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -879,4 +949,7 @@ def reference_sql() -> dict[str, str]:
         "forecast_scorecard": FORECAST_SCORECARD_SQL,
         "forecast_interval_coverage": FORECAST_INTERVAL_COVERAGE_SQL,
         "baseline_backtest": BASELINE_BACKTEST_SQL,
+        "diversification_candidates": DIVERSIFICATION_CANDIDATES_SQL,
+        "risk_attribution": RISK_ATTRIBUTION_SQL,
+        "load_universe_warehouse": LOAD_UNIVERSE_WAREHOUSE_SQL,
     }
