@@ -2,7 +2,9 @@
 
 Tokenizers that drop white space give every word the same tokens wherever it
 stands. Their texts are cut into words and each distinct word is encoded once;
-a worker remembers the words it has seen. Other tokenizers get whole texts.
+a task remembers the words it has seen. New words are encoded many at a time,
+as one text in which a rare sign marks their ends, because a call costs more
+than a short word does. Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
@@ -15,8 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words that a task remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+#: Signs that may mark the ends of words; the first that is a single token does.
+MARKS = "¬¦¶§|"
+WORDS_PER_CALL = 128
 
 
 def gathered(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -46,17 +51,33 @@ def encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     spaced = any(c.isspace() for token in model.get_added_tokens_decoder().values() for c in token.content)
     if spaced or encode([" \t\n"])[0]:
         return lambda texts: _flat(encode(texts.to_pylist()))
+    marks = {mark: ids for mark in MARKS if len(ids := encode([mark])[0]) == 4}
+    mark = next(iter(marks), "")
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        if not mark:
+            return encode(words)
+        groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+        encoded = []
+        for group, ids in zip(groups, encode([f" {mark} ".join(group) for group in groups])):
+            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == np.frombuffer(marks[mark], np.uint32)) * 4
+            if len(ends) == len(group) - 1:
+                encoded += [ids[i:j] for i, j in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)])]
+            else:  # a word holds the mark itself
+                encoded += encode(group)
+        return encoded
+
     known: dict[str, bytes] = {}
 
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in names if w not in known]
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = names
-        known.update(zip(new, encode(new)))
+        known.update(zip(new, encode_words(new)))
         ids, lengths = _flat([known[w] for w in names])
         codes = words.indices.to_numpy()
         each = lengths[codes]

@@ -30,7 +30,7 @@ def plain_ids(path, text):
 def test_ids_equal_whole_encoding(name, monkeypatch):
     monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = ["", "  ", "A b́ ́c", "<|endoftext|>x <|startoftext|> it's 'S 12", "ΣΑΣ ΣΑΣ\x1c\x85　e", prose(2, 400), "tab\tand\nline"]
+    texts = ["", "  ", "A b́ ́c", "<|endoftext|>x <|startoftext|> it's 'S 12", "ΣΑΣ ΣΑΣ\x1c\x85　e", prose(2, 400), "tab\tand\nline", "a¬b ¬ c ¶ d"]
     encode = token_ids.encoder(path)
     for part in (texts[:3], texts, texts[2:]):
         ids, lengths = encode(pa.array(part))
