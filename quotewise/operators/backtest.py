@@ -141,7 +141,7 @@ def baseline_backtest(grid: DataFrame, weight: float = 0.2) -> DataFrame:
     leave the cutoff's price, ``direction_hits`` those on which both leave it
     to the same side.
     """
-    series = with_smoothing(with_rise(grid), "_rise", "_smoothed_rise", weight)
+    series = with_smoothing(with_rise(grid), {"_smoothed_rise": ("_rise", weight)})
     rows = test_rows(series, known=("_rise", "_smoothed_rise"))
     last, actual = F.col("forecast"), F.col("actual")
     drift = last + F.col("step") * F.col("_rise") / (F.col("cut") - 1)

@@ -2,7 +2,7 @@
 
 Every feature is a window over ``partitionBy(ticker).orderBy(date)``. Catalyst
 evaluates all of them after one exchange; the window stages reuse that
-partitioning. Moving averages of complete series are running sums too. Only
+partitioning. Moving averages of complete series are lags in the same order. Only
 ``ema``, which passes over missing values, runs per ticker in
 ``applyInPandas``. A ticker's group holds one row per session of the history,
 so it is bounded regardless of how many tickers the universe has.
@@ -10,9 +10,7 @@ so it is bounded regardless of how many tickers the universe has.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +38,10 @@ def _ret():
     return F.col("daily_return")
 
 
-#: Values in a block of a moving average are scaled up by exp(BLOCK_DECAY) at most.
-BLOCK_DECAY = 300
+#: A moving average leaves out values whose weight has fallen to this share.
+FORGOTTEN = 1e-40
+#: Stretches of rows that one step of a moving average joins.
+STRETCHES = 8
 
 FEATURE_COLUMNS = (
     "return_lag_1",
@@ -168,38 +168,36 @@ def rebased_index(panel: DataFrame) -> DataFrame:
     return panel.select("ticker", "date", rebased_column())
 
 
-def with_smoothing(df: DataFrame, value: str, name: str, weight: float) -> DataFrame:
-    """Append the exponential moving average of ``value``, which must start at 0 in every ticker.
+def with_smoothing(df: DataFrame, averages: dict[str, tuple[str, float]]) -> DataFrame:
+    """Append exponential moving averages: their names with the column and the weight of each.
 
-    e_t = weight x_t + (1 - weight) e_(t-1). Inside a block of rows the average
-    is a running sum of values scaled up by the decay since the block's start;
-    the block before adds its last average. Blocks are so long that earlier
-    ones count for less than rounding, and so short that nothing overflows.
+    The columns must start at 0 in every ticker. e_t = weight x_t + (1 - weight) e_(t-1)
+    is a weighted sum of all values so far. Every step joins the sums of ``STRETCHES``
+    neighbouring stretches of rows, until older values count for nothing. All steps
+    are lags in date order, so the panel is not sorted again.
     """
-    keep = 1 - weight
-    block = int(BLOCK_DECAY / -math.log(keep)) if keep > 0 else 1
-    place = (F.col("_row") - 1) % block
-    in_block = Window.partitionBy("ticker", F.floor((F.col("_row") - 1) / block)).orderBy("date")
-    scaled = F.col(value) * F.pow(F.lit(keep), -place) if keep > 0 else F.col(value)
-    inside = weight * F.pow(F.lit(keep), place) * F.sum(scaled).over(to_date_so_far(in_block))
-    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
-    before = F.last(F.when(place == block - 1, F.col("_inside")), ignorenulls=True).over(earlier)
-    carried = F.coalesce(before * F.pow(F.lit(keep), place + 1), F.lit(0.0))
-    return df.withColumn("_inside", inside).withColumn(name, F.col("_inside") + carried).drop("_inside")
+    w = series_window()
+    df = df.withColumns({name: weight * F.col(value) for name, (value, weight) in averages.items()})
+    keeps = {name: 1 - weight for name, (_, weight) in averages.items()}
+    rows = 1
+    while keeps := {name: keep for name, keep in keeps.items() if FORGOTTEN < keep**rows < 1}:
+        earlier = lambda name, keep: (keep**n * F.lag(name, n, 0.0).over(w) for n in range(rows, STRETCHES * rows, rows))
+        df = df.withColumns({name: sum(earlier(name, keep), F.col(name)) for name, keep in keeps.items()})
+        rows *= STRETCHES
+    return df
 
 
 def with_rise(df: DataFrame) -> DataFrame:
-    """Append ``_row``, the row number per ticker, and ``_rise``, the price above the ticker's first."""
-    w = series_window()
-    return df.select("*", F.row_number().over(w).alias("_row"), (_price() - F.first(_price()).over(to_date_so_far(w))).alias("_rise"))
+    """Append ``_rise``, the price above the ticker's first."""
+    return df.withColumn("_rise", _price() - F.first(_price()).over(to_date_so_far(series_window())))
 
 
 def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Append ``macd`` and ``macd_signal`` per ticker, exact from its first row."""
     weight = lambda span: 2 / (span + 1)
-    lines = with_smoothing(with_smoothing(with_rise(df), "_rise", "_fast", weight(fast)), "_rise", "_slow", weight(slow))
-    lines = lines.withColumn("macd", F.col("_fast") - F.col("_slow"))
-    return with_smoothing(lines, "macd", "macd_signal", weight(signal)).drop("_row", "_rise", "_fast", "_slow")
+    lines = with_smoothing(with_rise(df), {"_fast": ("_rise", weight(fast)), "_slow": ("_rise", weight(slow))})
+    lines = lines.withColumn("macd", F.col("_fast") - F.col("_slow")).drop("_rise", "_fast", "_slow")
+    return with_smoothing(lines, {"macd_signal": ("macd", weight(signal))})
 
 
 def macd(panel: DataFrame) -> DataFrame:
@@ -245,5 +243,4 @@ def feature_table(panel: DataFrame) -> DataFrame:
         *drawdown_columns(),
         *calendar_label_columns(),
     )
-    with_ema = with_macd(windowed)
-    return with_ema.select(*panel.columns, *FEATURE_COLUMNS)
+    return with_macd(windowed).select(*panel.columns, *FEATURE_COLUMNS)

@@ -27,6 +27,16 @@ def test_macd_matches_pandas_ewm(spark):
     assert np.allclose(got["macd_signal"].to_numpy(), signal.to_numpy(), rtol=1e-10, atol=1e-12)
 
 
+def test_macd_forgets_a_jump_as_pandas_does(spark):
+    prices = [10.0] * 5 + [1e9] + [10.0 + i % 7 for i in range(2500)]
+    got = features.macd(panel(spark, "A", prices)).toPandas().sort_values("date")
+    s = pd.Series(prices) - prices[0]
+    line = s.ewm(span=12, adjust=False).mean() - s.ewm(span=26, adjust=False).mean()
+    signal = line.ewm(span=9, adjust=False).mean()
+    assert np.allclose(got["macd"].to_numpy(), line.to_numpy(), rtol=1e-9, atol=1e-12)
+    assert np.allclose(got["macd_signal"].to_numpy(), signal.to_numpy(), rtol=1e-9, atol=1e-12)
+
+
 def test_landing_matches_a_pandas_unpivot(spark):
     base = data_dir("sf0.001")
     run = dt.date(2026, 7, 2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from builders import panel
 from conftest import data_dir
 
 from quotewise.operators import features
@@ -33,6 +34,11 @@ def test_feature_table_shuffles_twice(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def test_macd_sorts_the_panel_once(spark):
+    plan = plan_text(features.macd(panel(spark, "A", [1.0, 2.0])))
+    assert plan.count("Sort [") == 1, plan
+
+
 def test_newest_snapshot_filter_reaches_the_scan(spark):
     panel = inputs.clean_prices(spark, data_dir("sf0.001"))
     plan = plan_text(panel)
