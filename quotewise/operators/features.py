@@ -233,8 +233,10 @@ def feature_table(panel: DataFrame) -> DataFrame:
     Warm-up rows are kept with NULL features; only ``target_next_return``
     looks forward.
     """
-    windowed = panel.select("*", price_delta_column()).select(
+    windowed = with_macd(panel).select("*", price_delta_column()).select(
         *panel.columns,
+        "macd",
+        "macd_signal",
         *return_lag_columns(),
         *moving_average_columns(),
         annualized_volatility_column(),
@@ -243,4 +245,4 @@ def feature_table(panel: DataFrame) -> DataFrame:
         *drawdown_columns(),
         *calendar_label_columns(),
     )
-    return with_macd(windowed).select(*panel.columns, *FEATURE_COLUMNS)
+    return windowed.select(*panel.columns, *FEATURE_COLUMNS)

@@ -39,6 +39,11 @@ def test_macd_sorts_the_panel_once(spark):
     assert plan.count("Sort [") == 1, plan
 
 
+def test_feature_table_sorts_the_panel_once(spark):
+    plan = plan_text(features.feature_table(panel(spark, "A", [1.0, 2.0])))
+    assert plan.count("Sort [") == 1, plan
+
+
 def test_newest_snapshot_filter_reaches_the_scan(spark):
     panel = inputs.clean_prices(spark, data_dir("sf0.001"))
     plan = plan_text(panel)
